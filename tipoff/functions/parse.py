@@ -51,7 +51,7 @@ def parse_game_date(c) -> Column:
     """An ISO date, or the date part of an ISO timestamp, as a date; else NULL."""
     s = as_col(c).cast("string")
     day = F.regexp_extract(s, _ISO_DATE_TEXT, 1)
-    return F.when(s.rlike(_ISO_DATE_TEXT), F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_ISO_DATE_TEXT), F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def encode_outcome(c) -> Column:
