@@ -126,11 +126,16 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     return keep_first(valid, S.DEDUP_KEY, S.ARRIVAL_ORDER)
 
 
+def finish_clean(rows: DataFrame) -> DataFrame:
+    """Number the rows of ``clean_rows`` and give them the clean log's columns and types."""
+    numbered = number_games(rows)
+    return numbered.select(*[F.col(c).cast(t).alias(c) for c, t in S.CLEAN_TYPES])
+
+
 def clean_game_logs(raw: DataFrame) -> DataFrame:
     """Raw game log -> clean team-game log (typed, derived, filtered, deduplicated, numbered)."""
     require_columns(raw)
-    numbered = number_games(clean_rows(raw))
-    return numbered.select(*[F.col(c).cast(t).alias(c) for c, t in S.CLEAN_TYPES])
+    return finish_clean(clean_rows(raw))
 
 
 def quarantine_rejected_rows(raw: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,17 +97,22 @@ def trend_outliers(current: DataFrame, target: str = "W_PCT", measures=S.TREND_M
     return ranked.where(F.col("position") <= top).select("SEASON", "measure", "position", "TEAM_ID", "residual")
 
 
-def feature_correlation_matrix(df: DataFrame, features: list[str]) -> np.ndarray:
-    """Pearson correlation matrix of ``features`` over complete rows (NaN for constant columns)."""
-    vec = VectorAssembler(inputCols=features, outputCol="_v", handleInvalid="skip").transform(
-        df.select(*[F.col(c).cast("double") for c in features]))
+def feature_correlation_matrix(df: DataFrame, column: str = "features") -> np.ndarray:
+    """Pearson correlation matrix of an array-of-doubles column (NaN for constant entries).
+
+    MLlib aggregates the Gramian across tasks; only the d x d matrix returns.
+    """
+    vec = df.select(array_to_vector(column).alias("_v"))
     return Correlation.corr(vec, "_v").first()[0].toArray()
 
 
 def collinear_feature_pairs(train: DataFrame, features=S.FEATURES, threshold: float = 0.75) -> DataFrame:
-    """Feature pairs (a before b) whose |r| on the training rows exceeds ``threshold``."""
+    """Feature pairs (a before b) whose |r| on the training rows exceeds ``threshold``.
+
+    ``train`` holds a ``features`` array in the order of ``features``.
+    """
     feats = list(features)
-    r = feature_correlation_matrix(train, feats)
+    r = feature_correlation_matrix(train)
     rows = [(feats[i], feats[j], float(r[i, j])) for i in range(len(feats)) for j in range(i + 1, len(feats))
             if not math.isnan(r[i, j]) and abs(r[i, j]) > threshold]
     return train.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, r double")
@@ -121,7 +126,7 @@ def variance_inflation(train: DataFrame, features=S.FEATURES, exact_tol: float =
     Exact linear combinations (1 - R^2 < ``exact_tol``) get +inf; constant features null.
     """
     feats = list(features)
-    r = feature_correlation_matrix(train, feats)
+    r = feature_correlation_matrix(train)
     live = [i for i in range(len(feats)) if not math.isnan(r[i, i])]
     rows = []
     for pos, name in enumerate(feats, start=1):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import cleaning, history, matchups
+from tipoff.session import materialize
 from tipoff.sources.tables import read_table
 
 
@@ -27,8 +28,16 @@ def raw_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clean_log(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean team-game log."""
-    return cleaning.clean_game_logs(raw_log(spark, tables))
+    """The clean team-game log, written once to the checkpoint folder.
+
+    Numbering joins per-day counts back to the rows, and most reports read the
+    log more than once, so both the deduplicated rows and the finished log are
+    materialised instead of being recomputed from the landed lines per branch.
+    """
+    raw = raw_log(spark, tables)
+    cleaning.require_columns(raw)
+    rows = materialize(cleaning.clean_rows(raw))
+    return materialize(cleaning.finish_clean(rows))
 
 
 def matchup_table(spark: SparkSession, tables: str) -> DataFrame:

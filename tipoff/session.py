@@ -33,3 +33,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used where a result feeds more than one branch of a plan (a per-key summary
+    joined back to its own rows), so the upstream work runs once, and so a lost
+    executor costs a re-read rather than a recomputation from the landed files.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
