@@ -382,8 +382,8 @@ FROM clean_log GROUP BY ALL"""
 
 SQL["refresh_team_directory"] = f"""WITH {CLEAN_LOG_CTE},
 s AS (
-    SELECT TEAM_ID, arg_max({'n': TEAM_NAME, 'a': TEAM_ABBREVIATION}, (GAME_DATE, GAME_ID, SEASON)).n AS TEAM_NAME,
-        arg_max({'n': TEAM_NAME, 'a': TEAM_ABBREVIATION}, (GAME_DATE, GAME_ID, SEASON)).a AS TEAM_ABBREVIATION,
+    SELECT TEAM_ID, arg_max(struct_pack(n := TEAM_NAME, a := TEAM_ABBREVIATION), (GAME_DATE, GAME_ID, SEASON)).n AS TEAM_NAME,
+        arg_max(struct_pack(n := TEAM_NAME, a := TEAM_ABBREVIATION), (GAME_DATE, GAME_ID, SEASON)).a AS TEAM_ABBREVIATION,
         min(GAME_DATE) AS first_game, max(GAME_DATE) AS last_game, count(*) AS games
     FROM clean_log GROUP BY TEAM_ID
 )
