@@ -25,6 +25,9 @@ from tipoff.operators import evaluation
 
 ROW_KEY = ["SEASON", "GAME_ID", "TEAM_ID", "OPPONENT_TEAM_ID"]
 SEED = 42
+# Memory for split statistics per task and training pass (MLlib default); raise it on
+# executors with room to spare for fewer passes over the data.
+TREE_MEMORY_MB = 256
 
 
 def feature_matrix(matchups: DataFrame, features=S.FEATURES, holdout: str = S.HOLDOUT_SEASON) -> DataFrame:
@@ -100,7 +103,8 @@ def fit_logistic_regression(train: DataFrame, c: float = 1.0, features=S.FEATURE
 
 def fit_decision_tree(train: DataFrame, max_depth: int = 5, name: str = "decision_tree_depth5") -> Fitted:
     """Gini classification tree on unscaled features."""
-    dt = DecisionTreeClassifier(maxDepth=max_depth, impurity="gini", seed=SEED)
+    dt = DecisionTreeClassifier(maxDepth=max_depth, impurity="gini", seed=SEED, maxMemoryInMB=TREE_MEMORY_MB,
+                                cacheNodeIds=True)
     return Fitted(name, dt.fit(_vectors(train)))
 
 
@@ -108,7 +112,8 @@ def fit_random_forest(train: DataFrame, trees: int = 500, max_depth: int = 10, m
                       name: str = "random_forest_tuned") -> Fitted:
     """Bootstrap forest considering about sqrt(#features) features per split."""
     rf = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf,
-                                featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED)
+                                featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED,
+                                maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     return Fitted(name, rf.fit(_vectors(train)))
 
 
