@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tipoff.functions.util import as_col
 
-# An integer, optionally followed by a zero fraction such as ".0" or ".00".
-_INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-# A decimal number with optional exponent; no "NaN", "inf" or type suffixes.
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# An integer, optionally followed by a zero fraction such as ".0" or ".00",
+# with surrounding white space allowed.
+_INTEGER_TEXT = r"^\s*[+-]?[0-9]+(\.0+)?\s*$"
+# A decimal number with optional exponent and surrounding white space; no
+# "NaN", "inf" or type suffixes such as "1d", which a plain cast would accept.
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # An ISO date, alone or as the date part of an ISO timestamp.
 _ISO_DATE_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 # Three capitals after the home marker "vs." or the away marker "@" and white space.
@@ -35,15 +37,21 @@ def normalize_game_id(c, width: int = 10) -> Column:
 
 
 def parse_integer_id(c) -> Column:
-    """Text holding an integer (a zero fraction allowed) as bigint; else NULL."""
-    s = strip_whitespace(as_col(c).cast("string"))
-    whole = F.regexp_replace(s, r"\.0+$", "")
-    return F.when(s.rlike(_INTEGER_TEXT), whole.try_cast("bigint"))
+    """Text holding an integer (a zero fraction allowed) as bigint; else NULL.
+
+    One pattern test guards the cast; the cast itself trims white space, and
+    going through a decimal accepts the zero fraction without rounding large ids.
+    """
+    s = as_col(c).cast("string")
+    return F.when(s.rlike(_INTEGER_TEXT), s.try_cast("decimal(38,2)").try_cast("bigint"))
 
 
 def parse_measure(c) -> Column:
-    """Numeric text as double; empty text, ``NaN``, ``NA`` and other junk become NULL."""
-    s = strip_whitespace(as_col(c).cast("string"))
+    """Numeric text as double; empty text, ``NaN``, ``NA`` and other junk become NULL.
+
+    A single anchored pattern test per value guards a cast that trims white space.
+    """
+    s = as_col(c).cast("string")
     return F.when(s.rlike(_NUMBER_TEXT), s.try_cast("double"))
 
 

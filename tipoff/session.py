@@ -3,6 +3,8 @@ enough to broadcast."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +38,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet under the checkpoint folder and continue from that copy.
 
     Used where a result feeds more than one branch of a plan (a per-key summary
     joined back to its own rows), so the upstream work runs once, and so a lost
-    executor costs a re-read rather than a recomputation from the landed files.
+    executor costs a re-read of the written copy rather than a recomputation
+    from the landed files.  Unlike ``Dataset.checkpoint``, which computes the
+    plan once to count it and again to save it, the write runs the plan once and
+    stores it columnar and compressed.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(df.sparkSession)}/tipoff-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
