@@ -7,10 +7,15 @@ the report as a DataFrame.  Nothing is collected; the caller decides the action.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff import schema as S
+
 from tipoff.operators import cleaning, history, matchups
-from tipoff.session import materialize
+from tipoff.session import checkpoint_dir, materialize
+from tipoff.sources import csv
 from tipoff.sources.tables import read_table
 
 
@@ -83,3 +88,11 @@ def rest_advantage_win_rates(spark: SparkSession, tables: str) -> DataFrame:
 
 def difference_identity_check(spark: SparkSession, tables: str) -> DataFrame:
     return matchups.difference_identity_check(matchup_table(spark, tables))
+
+
+def export_clean_csv(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the clean log as headed CSV (ISO dates, no index), replacing earlier output,
+    and return the files read back with each column cast to its clean type."""
+    path = out or f"{checkpoint_dir(spark)}/clean-csv-{uuid.uuid4().hex}"
+    csv.write_csv(clean_log(spark, tables), path)
+    return csv.read_csv_typed(spark, path, S.CLEAN_TYPES).select(*S.CLEAN_COLUMNS)

@@ -208,6 +208,8 @@ SQL: dict[str, str] = {}
 
 SQL["ingest_game_logs"] = f"WITH {RAW_LOG_CTE} SELECT * FROM raw_log"
 SQL["clean_game_logs"] = f"WITH {CLEAN_LOG_CTE} SELECT * FROM clean_log"
+# Written as CSV and read back, the clean log must come back unchanged.
+SQL["export_clean_csv"] = SQL["clean_game_logs"]
 
 SQL["quarantine_rejected_rows"] = f"""WITH {RAW_LOG_CTE},
 p AS (
