@@ -55,3 +55,20 @@ def test_clean_log_survives_a_csv_round_trip(spark, tmp_path):
     assert not diff_rows(_rows(back), _rows(clean))
     header = spark.read.text(path).first()[0]
     assert header.split(",")[:3] == ["SEASON", "SEASON_TYPE", "SEASON_ID"]
+
+
+def test_landed_extracts_are_read_by_season_folder(spark, tmp_path):
+    from tipoff.operators.tables import union_extracts, tag_batch
+    from tipoff.sources.landed import missing_extracts, read_landed_extracts
+
+    lines = read_table(spark, data_dir("sf0.001"), "team_game_log").where(F.col("SEASON").isNotNull())
+    root = str(tmp_path / "extracts")
+    lines.write.partitionBy("SEASON", "SEASON_TYPE").parquet(root)
+    back = read_landed_extracts(spark, root)
+    assert back.count() == lines.count()
+    assert back.where(F.col("SEASON") == "2021-22").count() == lines.where(F.col("SEASON") == "2021-22").count()
+    catalog = read_table(spark, data_dir("sf0.001"), "season_catalog")
+    assert missing_extracts(back, catalog).count() == 0
+    one = tag_batch(lines.drop("SEASON", "SEASON_TYPE").limit(3), SEASON="2030-31", SEASON_TYPE="Regular Season")
+    both = union_extracts([one, lines.select("GAME_ID", "SEASON").limit(2)])
+    assert both.count() == 5 and set(both.columns) >= {"SEASON", "SEASON_TYPE", "GAME_ID"}
