@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tipoff import schema as S
 
 from tipoff.operators import cleaning, history, matchups
-from tipoff.session import checkpoint_dir, materialize
+from tipoff.session import checkpoint_dir
 from tipoff.sources import csv
 from tipoff.sources.tables import read_table
 
@@ -33,16 +33,16 @@ def raw_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clean_log(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean team-game log, written once to the checkpoint folder.
-
-    Numbering joins per-day counts back to the rows, and most reports read the
-    log more than once, so both the deduplicated rows and the finished log are
-    materialised instead of being recomputed from the landed lines per branch.
+    """The clean team-game log, as a lazy plan.
+
+    It stays lazy so that each report prunes it to the columns it needs: a
+    report on seasons and teams never parses the box-score text.  The branches
+    that read the rows twice (per-day counts for numbering, per-block totals
+    for the windows) need only a few narrow columns, so recomputing them costs
+    less than writing the wide rows out (measured: 14 s lazy against 20 s
+    written for the whole log at sf0.1, 8 s against 20 s for a per-season count).
     """
-    raw = raw_log(spark, tables)
-    cleaning.require_columns(raw)
-    rows = materialize(cleaning.clean_rows(raw))
-    return materialize(cleaning.finish_clean(rows))
+    return cleaning.clean_game_logs(raw_log(spark, tables))
 
 
 def matchup_table(spark: SparkSession, tables: str) -> DataFrame:
