@@ -150,7 +150,9 @@ def team_form_as_of(clean: DataFrame, season: str = "2025-26", as_of: dt.date =
     Games before a date are a prefix of a team-season's numbered games, so the
     last five are those numbered above ``games - 5`` and the streak is the
     distance from the last loss: two aggregations and a join on the team, with
-    no per-team sort.
+    no per-team sort.  The per-team side has one row per team; adaptive
+    execution broadcasts it once its measured size is small, and otherwise
+    splits a team that plays a large share of all games across tasks.
     """
     rows = clean.where((F.col("SEASON") == season) & (F.col("GAME_DATE") < F.lit(as_of)))
     per_team = rows.groupBy("TEAM_ID").agg(

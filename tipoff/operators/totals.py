@@ -100,3 +100,21 @@ def metric_ranks(current: DataFrame, measures=S.TOTAL_MEASURES, ascending=S.ASCE
     teams = current.select("SEASON", "TEAM_ID")
     return teams.join(wide, ["SEASON", "TEAM_ID"], "left").select(
         "SEASON", "TEAM_ID", *[F.col(f"{m}_RANK").cast("int") for m in measures])
+
+
+def totals_reconciliation(from_logs: DataFrame, current: DataFrame) -> DataFrame:
+    """Season totals from the game log beside the service's newest snapshot, per team-season.
+
+    The two sources need not agree (the service counts games the log may lack);
+    this lists games, wins, losses and points from each side and the
+    differences (log minus service), with NULL where a side has no row.
+    """
+    log = from_logs.select("SEASON", "TEAM_ID", *[F.col(c).alias(f"log_{c}") for c in ("GP", "W", "L", "PTS")])
+    svc = current.select("SEASON", "TEAM_ID", *[F.col(c).cast("double" if c == "PTS" else "bigint")
+                                                .alias(f"service_{c}") for c in ("GP", "W", "L", "PTS")])
+    both = log.join(svc, ["SEASON", "TEAM_ID"], "full_outer")
+    return both.select(
+        "SEASON", "TEAM_ID", "log_GP", "service_GP", "log_W", "service_W", "log_L", "service_L",
+        "log_PTS", "service_PTS",
+        *[(F.col(f"log_{c}") - F.col(f"service_{c}")).alias(f"{c}_diff") for c in ("GP", "W", "L", "PTS")],
+    )

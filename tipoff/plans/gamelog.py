@@ -12,7 +12,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff import schema as S
-
 from tipoff.operators import cleaning, history, matchups
 from tipoff.session import checkpoint_dir
 from tipoff.sources import csv

@@ -121,6 +121,10 @@ def upsert_season_totals(spark: SparkSession, tables: str) -> DataFrame:
     return current_totals(spark, tables)
 
 
+def totals_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    return totals.totals_reconciliation(season_totals_from_logs(spark, tables), current_totals(spark, tables))
+
+
 def standings(spark: SparkSession, tables: str) -> DataFrame:
     return totals.standings(current_totals(spark, tables))
 

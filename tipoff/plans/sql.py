@@ -534,3 +534,10 @@ SQL["paired_probability_gap"] = f"""WITH {SETTLED_SCORES_CTE}
 SELECT model_name, SEASON, GAME_ID, sum(prob_win) AS prob_sum, abs(sum(prob_win) - 1) AS gap
 FROM latest_scores WHERE prob_win IS NOT NULL
 GROUP BY model_name, SEASON, GAME_ID HAVING count(*) = 2"""
+
+SQL["totals_reconciliation"] = f"""WITH logs AS ({SQL["season_totals_from_logs"]}), {CURRENT_TOTALS_CTE}
+SELECT coalesce(l.SEASON, c.SEASON) AS SEASON, coalesce(l.TEAM_ID, c.TEAM_ID) AS TEAM_ID,
+    l.GP AS log_GP, c.GP AS service_GP, l.W AS log_W, c.W AS service_W, l.L AS log_L, c.L AS service_L,
+    l.PTS AS log_PTS, CAST(c.PTS AS DOUBLE) AS service_PTS,
+    l.GP - c.GP AS GP_diff, l.W - c.W AS W_diff, l.L - c.L AS L_diff, l.PTS - c.PTS AS PTS_diff
+FROM logs l FULL OUTER JOIN current_totals c ON l.SEASON = c.SEASON AND l.TEAM_ID = c.TEAM_ID"""

@@ -3,12 +3,13 @@ enough to broadcast."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables (season catalogue, team directory, per-block offsets) are
+# Dimension tables (season catalogue, team directory) are
 # broadcast only when a count proves them below this many rows; otherwise the
 # planner keeps its shuffle join.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -18,11 +19,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming progress and lineage cuts live here, so they survive the loss of
-    any executor.  The setting must be made by whoever owns the session.
+    any executor.  On a cluster the setting must be made by whoever owns the
+    session; only a local-mode session without one gets a folder of its own.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="tipoff-checkpoints-")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
