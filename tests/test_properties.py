@@ -65,3 +65,33 @@ def test_head_to_head_swaps_between_teams_of_two_sided_games(spark):
     both = h.join(mirror, ["SEASON", "TEAM_ID", "OPPONENT_TEAM_ID"])
     assert both.count() == h.count()
     assert both.where(F.col("games") != F.col("g")).count() == 0
+
+
+def test_approximate_quartiles_are_within_one_percent_of_rank(spark):
+    from tipoff.operators import profiling
+    from tipoff import schema as S
+
+    clean = gamelog.clean_log(spark, data_dir("sf0.01")).cache()
+    approx = {r.measure: r for r in profiling.approx_measure_quantiles(clean).collect()}
+    for m in S.MEASURES:
+        values = sorted(r[0] for r in clean.select(m).where(F.col(m).isNotNull()).collect())
+        n = len(values)
+        assert approx[m]["count"] == n
+        for p, q in ((0.25, approx[m].q25), (0.5, approx[m].q50), (0.75, approx[m].q75)):
+            assert q in values
+            below = sum(v < q for v in values)
+            upto = sum(v <= q for v in values)
+            assert below - 0.01 * n <= p * n <= upto + 0.01 * n
+
+
+def test_approximate_distinct_counts_are_within_five_percent(spark):
+    from tipoff.functions.parse import normalize_game_id
+    from tipoff.operators import quality
+
+    landed = gamelog.landed_log(spark, data_dir("sf0.01"))
+    approx = {(r.SEASON, r.SEASON_TYPE): r for r in quality.approx_distinct_counts(landed).collect()}
+    exact = landed.groupBy("SEASON", "SEASON_TYPE").agg(
+        F.count_distinct(normalize_game_id("GAME_ID")).alias("g"), F.count_distinct("TEAM_ID").alias("t"))
+    for r in exact.collect():
+        a = approx[(r.SEASON, r.SEASON_TYPE)]
+        assert abs(a.approx_games - r.g) <= 0.05 * r.g and abs(a.approx_teams - r.t) <= 0.05 * r.t

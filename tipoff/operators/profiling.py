@@ -1,9 +1,11 @@
 """Profiles of the clean game log: shape, summary statistics, distributions and
 per-team summaries.
 
-Each report is a single aggregation over the log.  Exact quartiles use
-``percentile``, whose buffer is a value -> count map merged across tasks, so its
-size follows the number of distinct values of a measure, not the row count;
+Each report is a single aggregation over the log.  Measure summaries unpivot
+the measures into one (measure, value) stream and group it by measure, with
+partial aggregation in every task.  Exact quartiles use ``percentile``, whose
+buffer is a value -> count map merged across tasks, so its size follows the
+number of distinct values of a measure, not the row count;
 ``approx_measure_quantiles`` is the sketch for unbounded value sets.
 """
 
@@ -21,13 +23,6 @@ from tipoff.session import broadcast_if_small
 _QUARTILES = [0.25, 0.5, 0.75]
 
 
-def _stack(wide: DataFrame, names: list[str], fields: dict[str, str]) -> DataFrame:
-    """Unpivot a one-row table of ``<name>__<field>`` columns into one row per name."""
-    rows = [F.struct(F.lit(n).alias("_name"), *[F.col(f"{n}__{f}").cast(t).alias(f) for f, t in fields.items()])
-            for n in names]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: name, Spark SQL type, 1-based position, non-null count, row count."""
     wide = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(c) for c in df.columns])
@@ -38,35 +33,42 @@ def table_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def _measure_values(clean: DataFrame, measures: list[str]) -> DataFrame:
+    """(measure, value) for every row and measure: one narrow stream that a single
+    grouped aggregation summarises, so the plan stays small however many measures."""
+    cells = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                                for m in measures]))
+    return clean.select(cells.alias("c")).select("c.*")
+
+
+def _all_measures(summary: DataFrame, measures: list[str]) -> DataFrame:
+    """Every listed measure, with NULL statistics when none of its values is present."""
+    names = summary.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    return names.join(summary, "measure", "left")
+
+
 def describe_measures(clean: DataFrame, measures=S.MEASURES) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per measure."""
-    aggs = []
-    for m in measures:
-        aggs += [
-            F.count(m).alias(f"{m}__count"), F.avg(m).alias(f"{m}__mean"),
-            F.stddev_samp(m).alias(f"{m}__std"), F.min(m).alias(f"{m}__min"),
-            F.percentile(m, F.array(*[F.lit(q) for q in _QUARTILES])).alias(f"{m}__q"),
-            F.max(m).alias(f"{m}__max"),
-        ]
-    wide = clean.agg(*aggs).select(
-        "*", *[F.col(f"{m}__q")[i].alias(f"{m}__q{int(q * 100)}") for m in measures for i, q in enumerate(_QUARTILES)]
-    )
-    fields = {"count": "bigint", "mean": "double", "std": "double", "min": "double",
-              "q25": "double", "q50": "double", "q75": "double", "max": "double"}
-    return _stack(wide, list(measures), fields).withColumnRenamed("_name", "measure")
+    ms = list(measures)
+    v = F.col("value")
+    q = F.percentile(v, F.array(*[F.lit(x) for x in _QUARTILES]))
+    summary = _measure_values(clean, ms).groupBy("measure").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max"))
+    out = _all_measures(summary, ms)
+    return out.select("measure", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min",
+                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
 
 
 def approx_measure_quantiles(clean: DataFrame, measures=S.MEASURES, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles per measure (Greenwald-Khanna sketch, rank error 1/accuracy)."""
-    aggs = []
-    for m in measures:
-        aggs += [F.count(m).alias(f"{m}__count"),
-                 F.percentile_approx(m, _QUARTILES, accuracy).alias(f"{m}__q")]
-    wide = clean.agg(*aggs).select(
-        "*", *[F.col(f"{m}__q")[i].alias(f"{m}__q{int(q * 100)}") for m in measures for i, q in enumerate(_QUARTILES)]
-    )
-    fields = {"count": "bigint", "q25": "double", "q50": "double", "q75": "double"}
-    return _stack(wide, list(measures), fields).withColumnRenamed("_name", "measure")
+    ms = list(measures)
+    v = F.col("value")
+    summary = _measure_values(clean, ms).groupBy("measure").agg(
+        F.count(v).alias("count"), F.percentile_approx(v, _QUARTILES, accuracy).alias("_q"))
+    out = _all_measures(summary, ms)
+    return out.select("measure", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
 
 
 def date_range(clean: DataFrame) -> DataFrame:
