@@ -131,15 +131,19 @@ def fit_boosted_trees(train: DataFrame, rounds: int = 300, rate: float = 0.05, m
 UNBOUNDED_DEPTH = 30
 
 
+CLASSIFIERS = [
+    ("logistic_regression", fit_logistic_regression),
+    ("decision_tree_unbounded", lambda t: fit_decision_tree(t, UNBOUNDED_DEPTH, "decision_tree_unbounded")),
+    ("decision_tree_depth5", lambda t: fit_decision_tree(t, 5, "decision_tree_depth5")),
+    ("random_forest_untuned", lambda t: fit_random_forest(t, trees=100, max_depth=UNBOUNDED_DEPTH, min_leaf=1,
+                                                          name="random_forest_untuned")),
+    ("random_forest_tuned", fit_random_forest),
+    ("boosted_trees", fit_boosted_trees),
+]
+
+
 def fit_all(train: DataFrame) -> list[Fitted]:
-    return [
-        fit_logistic_regression(train),
-        fit_decision_tree(train, UNBOUNDED_DEPTH, "decision_tree_unbounded"),
-        fit_decision_tree(train, 5, "decision_tree_depth5"),
-        fit_random_forest(train, trees=100, max_depth=UNBOUNDED_DEPTH, min_leaf=1, name="random_forest_untuned"),
-        fit_random_forest(train),
-        fit_boosted_trees(train),
-    ]
+    return [fit(train) for _, fit in CLASSIFIERS]
 
 
 def score_all(models: list[Fitted], test: DataFrame) -> DataFrame:
