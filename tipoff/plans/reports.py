@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import correlation, evaluation, profiling, quality, totals
 from tipoff.plans.gamelog import clean_log, landed_log, season_catalog
+from tipoff.functions.util import round_columns
 from tipoff.sources.tables import read_table
 
 
@@ -71,7 +72,8 @@ def table_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def describe_measures(spark: SparkSession, tables: str) -> DataFrame:
-    return profiling.describe_measures(clean_log(spark, tables))
+    return round_columns(profiling.describe_measures(clean_log(spark, tables)),
+                         ["mean", "std", "q25", "q50", "q75"])
 
 
 def approx_measure_quantiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,19 +140,19 @@ def metric_ranks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pair_correlation(spark: SparkSession, tables: str) -> DataFrame:
-    return correlation.pair_correlation(current_totals(spark, tables))
+    return round_columns(correlation.pair_correlation(current_totals(spark, tables)), ["r"])
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    return correlation.correlation_matrix(current_totals(spark, tables))
+    return round_columns(correlation.correlation_matrix(current_totals(spark, tables)), ["r"])
 
 
 def target_correlations(spark: SparkSession, tables: str) -> DataFrame:
-    return correlation.target_correlations(current_totals(spark, tables))
+    return round_columns(correlation.target_correlations(current_totals(spark, tables)), ["r"])
 
 
 def trend_outliers(spark: SparkSession, tables: str) -> DataFrame:
-    return correlation.trend_outliers(current_totals(spark, tables))
+    return round_columns(correlation.trend_outliers(current_totals(spark, tables)), ["residual"])
 
 
 # Score ledger.

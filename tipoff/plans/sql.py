@@ -272,9 +272,9 @@ FROM matchups""" for b in S.DIFFERENCE_BASES)
 SQL["feature_matrix"] = f"WITH {FEATURE_MATRIX_CTE} SELECT * FROM feature_matrix"
 
 SQL["standardize_features"] = f"WITH {FEATURE_MATRIX_CTE}\n" + "\nUNION ALL\n".join(
-    f"""SELECT {i + 1} AS position, '{c}' AS feature, avg(features[{i + 1}]) AS mean,
-    stddev_pop(features[{i + 1}]) AS std,
-    CASE WHEN stddev_pop(features[{i + 1}]) = 0 THEN 1.0 ELSE stddev_pop(features[{i + 1}]) END AS scale
+    f"""SELECT {i + 1} AS position, '{c}' AS feature, round(avg(features[{i + 1}]), 10) AS mean,
+    round(stddev_pop(features[{i + 1}]), 10) AS std,
+    round(CASE WHEN stddev_pop(features[{i + 1}]) = 0 THEN 1.0 ELSE stddev_pop(features[{i + 1}]) END, 10) AS scale
 FROM feature_matrix WHERE split = 'train'""" for i, c in enumerate(S.FEATURES))
 
 SQL["team_form_as_of"] = f"""WITH {CLEAN_LOG_CTE},
@@ -348,9 +348,10 @@ SQL["table_profile"] = f"WITH {CLEAN_LOG_CTE}\n" + "\nUNION ALL\n".join(
     f"count(*) AS row_count FROM clean_log" for i, (c, t) in enumerate(S.CLEAN_TYPES, start=1))
 
 SQL["describe_measures"] = f"WITH {CLEAN_LOG_CTE}\n" + "\nUNION ALL\n".join(
-    f"""SELECT '{m}' AS measure, count({m}) AS count, avg({m}) AS mean, stddev_samp({m}) AS std,
-    min({m}) AS min, quantile_cont({m}, 0.25) AS q25, quantile_cont({m}, 0.5) AS q50,
-    quantile_cont({m}, 0.75) AS q75, max({m}) AS max FROM clean_log""" for m in S.MEASURES)
+    f"""SELECT '{m}' AS measure, count({m}) AS count, round(avg({m}), 10) AS mean,
+    round(stddev_samp({m}), 10) AS std, min({m}) AS min, round(quantile_cont({m}, 0.25), 10) AS q25,
+    round(quantile_cont({m}, 0.5), 10) AS q50, round(quantile_cont({m}, 0.75), 10) AS q75, max({m}) AS max
+FROM clean_log""" for m in S.MEASURES)
 
 SQL["date_range"] = f"""WITH {CLEAN_LOG_CTE}
 SELECT min(GAME_DATE) AS first_game, max(GAME_DATE) AS last_game, count(*) AS rows FROM clean_log"""
@@ -446,8 +447,8 @@ FROM current_totals"""
 def _corr(a: str, b: str) -> tuple[str, str]:
     both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
     n = f"count(*) FILTER (WHERE {both})"
-    r = (f"CASE WHEN {n} >= 2 THEN covar_pop({a}, {b}) FILTER (WHERE {both}) / "
-         f"NULLIF(stddev_pop({a}) FILTER (WHERE {both}) * stddev_pop({b}) FILTER (WHERE {both}), 0) END")
+    r = (f"round(CASE WHEN {n} >= 2 THEN covar_pop({a}, {b}) FILTER (WHERE {both}) / "
+         f"NULLIF(stddev_pop({a}) FILTER (WHERE {both}) * stddev_pop({b}) FILTER (WHERE {both}), 0) END, 10)")
     return n, r
 
 
@@ -475,14 +476,14 @@ res AS (SELECT l.SEASON, l.measure, l.TEAM_ID, l.y - (f.my - f.b * f.mx + f.b *
 SELECT * FROM (
     SELECT SEASON, measure,
         CAST(row_number() OVER (PARTITION BY SEASON, measure ORDER BY abs(residual) DESC, TEAM_ID) AS INTEGER)
-            AS position, TEAM_ID, residual FROM res)
+            AS position, TEAM_ID, round(residual, 10) AS residual FROM res)
 WHERE position <= 5"""
 
 SQL["collinear_feature_pairs"] = f"WITH {FEATURE_MATRIX_CTE}, t AS (SELECT * FROM feature_matrix WHERE split = 'train'),\n" \
     "c AS (\n" + "\nUNION ALL\n".join(
         f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
-        f"covar_samp(features[{i + 1}], features[{j + 1}]) / NULLIF(stddev_samp(features[{i + 1}]) * "
-        f"stddev_samp(features[{j + 1}]), 0) AS r FROM t"
+        f"round(covar_samp(features[{i + 1}], features[{j + 1}]) / NULLIF(stddev_samp(features[{i + 1}]) * "
+        f"stddev_samp(features[{j + 1}]), 0), 10) AS r FROM t"
         for i, a in enumerate(S.FEATURES) for j, b in enumerate(S.FEATURES) if i < j) + """)
 SELECT * FROM c WHERE abs(r) > 0.75"""
 
