@@ -1,58 +1,53 @@
-"""Session-level helpers: where to keep durable state, and when a side is small
-enough to broadcast."""
+"""Session-level helpers: the shared folder for durable state, and intermediate copies in it."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Dimension tables (season catalogue, team directory) are
-# broadcast only when a count proves them below this many rows; otherwise the
-# planner keeps its shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+_written: list[str] = []
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
 
-    Streaming progress and lineage cuts live here, so they survive the loss of
-    any executor.  On a cluster the setting must be made by whoever owns the
-    session; only a local-mode session without one gets a folder of its own.
+    Intermediate copies and streaming progress live here, so they survive the
+    loss of any executor.  Whoever owns the session chooses the folder.
     """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        path = tempfile.mkdtemp(prefix="tipoff-checkpoints-")
-        sc.setCheckpointDir(path)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return path.rstrip("/")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` holds at most ``max_rows`` rows.
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that no other call gets."""
+    return f"{checkpoint_dir(spark)}/tipoff-{purpose}-{uuid.uuid4().hex}"
 
-    Above the bound the DataFrame is returned unchanged and the planner keeps a
-    shuffle (sort-merge) join, so a dimension that grows with the data never
-    floods executor memory.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in any store that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as Parquet under the checkpoint folder and continue from that copy.
-
-    Used where a result feeds more than one branch of a plan (a per-key summary
-    joined back to its own rows), so the upstream work runs once, and so a lost
-    executor costs a re-read of the written copy rather than a recomputation
-    from the landed files.  Unlike ``Dataset.checkpoint``, which computes the
-    plan once to count it and again to save it, the write runs the plan once and
-    stores it columnar and compressed.
+    """Write ``df`` once as Parquet under the shared folder and continue from that copy.
+
+    Used where a result feeds more than one branch of a plan, so the upstream
+    work runs once and a lost executor costs a re-read of the copy.  Unlike
+    ``Dataset.checkpoint``, the copy is columnar and compressed.
+    ``drop_materialized`` removes the copies once their results are written.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/tipoff-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "copy")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _written.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_materialized(spark: SparkSession) -> None:
+    """Delete every copy that ``materialize`` has written in this process."""
+    while _written:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
