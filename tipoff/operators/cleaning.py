@@ -27,7 +27,6 @@ from tipoff.functions.parse import (
     parse_integer_id,
     parse_measure,
 )
-from tipoff.session import broadcast_if_small
 
 
 def missing_columns(df: DataFrame, required=S.REQUIRED_RAW_COLUMNS) -> list[str]:
@@ -51,7 +50,7 @@ def requested_lines(landed: DataFrame, catalog: DataFrame) -> DataFrame:
     after a size check; a null SEASON never matches an equi-join key.
     """
     wanted = catalog.where(F.col("requested")).select("SEASON", "SEASON_TYPE").distinct()
-    return landed.join(broadcast_if_small(wanted), ["SEASON", "SEASON_TYPE"], "left_semi")
+    return landed.join(wanted, ["SEASON", "SEASON_TYPE"], "left_semi")
 
 
 def keep_first(df: DataFrame, key: list[str], order: list) -> DataFrame:

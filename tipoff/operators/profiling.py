@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tipoff import schema as S
 from tipoff.functions.parse import strip_whitespace
-from tipoff.session import broadcast_if_small
 
 _QUARTILES = [0.25, 0.5, 0.75]
 
@@ -138,7 +137,7 @@ def team_directory(clean: DataFrame, teams: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games"),
     )
     directory = teams.select(F.col("id").alias("TEAM_ID"), F.col("full_name").alias("directory_name"), "league")
-    return seen.join(broadcast_if_small(directory), "TEAM_ID", "left").select(
+    return seen.join(directory, "TEAM_ID", "left").select(
         "TEAM_ID", F.col("_latest.TEAM_NAME").alias("TEAM_NAME"),
         F.col("_latest.TEAM_ABBREVIATION").alias("TEAM_ABBREVIATION"),
         "first_game", "last_game", "games", "directory_name", "league",
