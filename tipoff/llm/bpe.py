@@ -220,4 +220,4 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text") -> Da
         return run
 
     return map_texts(docs, text, make, [
-        T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+        T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())], limit=4 << 20)

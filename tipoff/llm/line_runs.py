@@ -77,10 +77,11 @@ def later_copies(lines: DataFrame, min_words: int) -> DataFrame:
     while size <= longest:
         whole = blocks.where((F.col("length") >= size) & (F.col("length") < 2 * size))
         tails = suffixes.select(*DOC, F.col("at").alias("tail"), F.col("rank").alias("tail_rank"))
-        members = whole.join(suffixes, [*DOC, "at"]).withColumn("tail", F.col("at") + F.col("length") - size).join(tails, [*DOC, "tail"])
+        members = materialize(
+            whole.join(suffixes, [*DOC, "at"]).withColumn("tail", F.col("at") + F.col("length") - size).join(tails, [*DOC, "tail"]))
         interval = ["length", "rank", "tail_rank"]
         first = members.groupBy(*interval).agg(F.min(F.struct(*DOC, "at")).alias("first"))
-        found = members.join(first, interval).where(F.struct(*DOC, "at") != F.col("first")).select(*DOC, "at", "length")
+        found = materialize(members.join(first, interval).where(F.struct(*DOC, "at") != F.col("first")).select(*DOC, "at", "length"))
         copies = found if copies is None else copies.union(found)
         size *= 2
         if size <= longest:

@@ -26,6 +26,11 @@ LABELLERS = {
 }
 
 
+def repeat_share(words: list[str]) -> float:
+    """Share of words that repeat the word before."""
+    return sum(map(str.__eq__, words, words[1:])) / max(1, len(words))
+
+
 def measure(text: str) -> list[float]:
     """Shares, in the order of ``LABELLERS``: symbols among visible characters, words that repeat the word
     before, capitals among letters, digits among visible characters, words with two symbols in a row or none
@@ -39,7 +44,7 @@ def measure(text: str) -> list[float]:
     bare = sum(not w[-2:].isalnum() and not w[-2:-1].isalnum() for w in words)
     return [
         (visible - len(letters)) / visible,
-        sum(map(str.__eq__, words, words[1:])) / n_words,
+        repeat_share(words),
         sum(map(str.isupper, letters)) / max(1, len(letters) - n_digits),
         n_digits / visible,
         bare / n_words,
@@ -61,9 +66,10 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
 
     Labellers are taken as independent given the true class.  The steps in turn
     estimate how each labeller votes on either class, and the class of each
-    pattern from that.  Majority votes begin, which also settles which class is good.
+    pattern from that.  At first, text is bad if any labeller objects: each knows
+    one kind of fault, so the approval of the others says little.
     """
-    good = np.clip((patterns - ABSTAIN).mean(axis=1) / 2 + 0.5, 0.05, 0.95)
+    good = np.where((patterns == BAD).any(axis=1), 0.05, 0.95)
     for _ in range(rounds):
         belief = np.stack([1 - good, good]) * counts
         total = belief.sum(axis=1)
@@ -78,14 +84,16 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
 
 @dataclass(frozen=True)
 class QualityScorer:
-    """Logistic regression over the hashed n-grams that a text contains."""
+    """Logistic regression over the hashed n-grams that a text contains and the share of words that repeat the one before."""
 
     weights: np.ndarray
     bias: float
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        parts = [scaled(found) @ self.weights + self.bias for found in presence([t or "" for t in texts])]
-        values = 1 / (1 + np.exp(-np.concatenate(parts).astype(np.float64))) if parts else np.zeros(0)
+        repeats = np.array([[repeat_share((t or "").split())] for t in texts], dtype=np.float32).reshape(-1, 1)
+        parts = [scaled(found) @ self.weights[:-1] for found in presence([t or "" for t in texts])]
+        odds = np.concatenate(parts).astype(np.float64) + repeats @ self.weights[-1:] + self.bias if parts else np.zeros(0)
+        values = 1 / (1 + np.exp(-odds))
         return np.where([bool((t or "").strip()) for t in texts], values, 0.0)
 
 
@@ -94,9 +102,9 @@ def scaled(found: np.ndarray) -> np.ndarray:
     return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
 
 
-def fit_scorer(found: np.ndarray, good: np.ndarray, passes: int = 30, batch: int = 64) -> QualityScorer:
+def fit_scorer(found: np.ndarray, repeats: np.ndarray, good: np.ndarray, passes: int = 30, batch: int = 64) -> QualityScorer:
     """Fit the scorer to probabilities by gradient steps scaled for each weight (AdaGrad)."""
-    features, rng = np.hstack([scaled(found), np.ones((len(found), 1), dtype=np.float32)]), np.random.default_rng(0)
+    features, rng = np.hstack([scaled(found), repeats[:, None], np.ones((len(found), 1))]).astype(np.float32), np.random.default_rng(0)
     weights, seen = np.zeros(features.shape[1], dtype=np.float32), np.full(features.shape[1], 1e-6, dtype=np.float32)
     for _ in range(passes):
         order = rng.permutation(len(features))
@@ -128,14 +136,15 @@ def fit_quality(docs: DataFrame, sample: int = 3000, key: str = "doc_id", text:
     rows = docs.join(F.broadcast(picked), F.col(key) == F.col("id"), "left_semi").select(F.col(text).alias("text"))
 
     def describe(texts: list) -> list:
-        return [vote(texts).tolist(), [np.packbits(row).tobytes() for part in presence([t or "" for t in texts]) for row in part]]
+        repeats = [repeat_share((t or "").split()) for t in texts]
+        return [vote(texts).tolist(), repeats, [np.packbits(row).tobytes() for part in presence([t or "" for t in texts]) for row in part]]
 
     learnt = sorted(tuple(r) for r in map_texts(rows, "text", lambda: describe, [
-        T.StructField("votes", T.ArrayType(T.LongType())), T.StructField("found", T.BinaryType())]).collect())
+        T.StructField("votes", T.ArrayType(T.LongType())), T.StructField("repeats", T.DoubleType()), T.StructField("found", T.BinaryType())]).collect())
     if not learnt:
         return None
-    found = np.stack([np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=BUCKETS) for _, bits in learnt])
-    return fit_scorer(found, np.array([good[tuple(v)] for v, _ in learnt], dtype=np.float32))
+    found = np.stack([np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=BUCKETS) for _, _, bits in learnt])
+    return fit_scorer(found, np.array([r for _, r, _ in learnt]), np.array([good[tuple(v)] for v, _, _ in learnt], dtype=np.float32))
 
 
 def score_quality(docs: DataFrame, scorer: QualityScorer | None, threshold: float = 0.5, text: str = "text") -> DataFrame:
@@ -144,6 +153,6 @@ def score_quality(docs: DataFrame, scorer: QualityScorer | None, threshold: floa
     Texts without words (null, empty or blank) have quality 0, and so has every
     text if there is no scorer.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(scorer or QualityScorer(np.zeros(BUCKETS, dtype=np.float32), -100.0))
+    shared = docs.sparkSession.sparkContext.broadcast(scorer or QualityScorer(np.zeros(BUCKETS + 1, dtype=np.float32), -100.0))
     scored = map_texts(docs, text, lambda: (lambda texts: [shared.value.score(texts)]), [T.StructField("quality", T.DoubleType())])
     return scored.withColumn("keep", F.col("quality") >= threshold)
