@@ -22,7 +22,7 @@ LABELLERS = {
     "capitals": (0.10, 0.30),
     "digits": (0.05, 0.20),
     "marked_words": (0.02, 0.10),
-    "odd_lengths": (0.10, 0.40),
+    "stale_pairs": (0.40, 0.70),
 }
 
 
@@ -34,7 +34,7 @@ def repeat_share(words: list[str]) -> float:
 def measure(text: str) -> list[float]:
     """Shares, in the order of ``LABELLERS``: symbols among visible characters, words that repeat the word
     before, capitals among letters, digits among visible characters, words with two symbols in a row or none
-    but symbols, and words of over 25 characters."""
+    but symbols, and pairs of neighbouring words that have stood in the text before."""
     words = text.split()
     n_words, visible = max(1, len(words)), max(1, sum(map(len, words)))
     plain = "".join(c if c.isalnum() else " " for c in text)
@@ -48,7 +48,7 @@ def measure(text: str) -> list[float]:
         sum(map(str.isupper, letters)) / max(1, len(letters) - n_digits),
         n_digits / visible,
         bare / n_words,
-        sum(len(w) > 25 for w in words) / n_words,
+        1 - len(set(zip(words, words[1:]))) / max(1, len(words) - 1) if len(words) > 1 else 0.0,
     ]
 
 
@@ -61,12 +61,12 @@ def vote(texts: list[str | None]) -> np.ndarray:
     return votes
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 8) -> np.ndarray:
     """Probability of good text for each pattern of votes, by expectation-maximisation.
 
     Labellers are taken as independent given the true class.  The steps in turn
     estimate how each labeller votes on either class, and the class of each
-    pattern from that.  At first, text is bad if any labeller objects: each knows
+    pattern from that; few rounds keep it near where it begins.  At first, text is bad if any labeller objects: each knows
     one kind of fault, so the approval of the others says little.
     """
     good = np.where((patterns == BAD).any(axis=1), 0.05, 0.95)
