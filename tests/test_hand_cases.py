@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tipoff import schema as S
-from tipoff.operators import cleaning, evaluation, history, matchups, profiling
+from tipoff.operators import cleaning, correlation, evaluation, history, matchups, models, profiling
 from tipoff.operators.correlation import grouped_correlations
 
 
@@ -184,3 +184,21 @@ def test_auc_is_null_without_both_classes(spark):
     pred = _scores(spark, [0.9, 0.2], [])
     r = evaluation.roc_auc(pred).first()
     assert (r.n_pos, r.n_neg, r.roc_auc) == (2, 0, None)
+
+
+def test_constant_columns_are_constant_however_the_rows_are_split(spark):
+    rows = spark.range(343).repartition(7).selectExpr(
+        "'s' AS SEASON", "id AS TEAM_ID", "1.1D AS flat", "CAST(id AS DOUBLE) AS rising", "CAST(id * id % 7 AS DOUBLE) AS W_PCT")
+    found = correlation.pair_correlation(rows, measures=["flat", "rising"]).collect()
+    assert {r.measure: r.r is None for r in found} == {"flat": True, "rising": False}
+    assert correlation.trend_outliers(rows, measures=["flat"]).count() == 0
+    features = rows.selectExpr("array(flat, rising, W_PCT) AS features")
+    constants = models.scaling_constants(features, ["flat", "rising", "W_PCT"]).collect()
+    assert [r["scale"] == 1.0 for r in constants] == [True, False, False]
+    inflation = {r.feature: r.vif for r in correlation.variance_inflation(features, ["flat", "rising", "W_PCT"]).collect()}
+    assert inflation["flat"] is None and 1 <= inflation["rising"] < 1.1 and 1 <= inflation["W_PCT"] < 1.1
+
+
+def test_a_model_without_auc_ranks_last(spark):
+    scores = spark.createDataFrame([("a", 0.9, 1, 1), ("a", 0.1, 0, 0), ("b", 0.9, 1, 1)], "model_name string, prob_win double, prediction int, label long")
+    assert {r.model_name: r.auc_rank for r in evaluation.model_comparison(scores).collect()} == {"a": 1, "b": 2}

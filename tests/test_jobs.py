@@ -9,7 +9,7 @@ from tipoff.sources import csv
 from tipoff.sources.tables import read_table
 from tipoff.testing.compare import diff_rows
 
-from conftest import data_dir
+from tests.conftest import data_dir
 
 
 def _rows(df):

@@ -6,7 +6,7 @@ from tipoff.operators import cleaning, history, matchups
 from tipoff.plans import gamelog
 from tipoff.testing.compare import diff_rows
 
-from conftest import data_dir
+from tests.conftest import data_dir
 
 
 def _rows(df):

@@ -31,13 +31,3 @@ def nan_to_null(c) -> Column:
     x = as_col(c)
     return F.when(~F.isnan(x), x)
 
-
-# Places kept in reported statistics (means, deviations, correlations,
-# residuals): far below any meaningful difference, and above the last-bit noise
-# in which two summation orders disagree.
-REPORT_PLACES = 10
-
-
-def round_columns(df, columns, places: int = REPORT_PLACES):
-    """``df`` with the listed double columns rounded half up to ``places`` decimals."""
-    return df.withColumns({c: F.round(F.col(c), places) for c in columns})

@@ -1,8 +1,9 @@
 """Pearson correlations, least-squares trends and variance inflation.
 
 ``r`` is computed over each pair's own complete rows as
-covar_pop / (stddev_pop(x) * stddev_pop(y)) with ``try_divide``, so a constant
-column gives NULL instead of failing, and fewer than two rows give NULL.
+covar_pop / (stddev_pop(x) * stddev_pop(y)).  Fewer than two rows or a constant
+column give NULL; constants are told by their minimum and maximum, since merged
+partial variances need not come out as exactly zero.
 
 Per-season reports unpivot the measure pairs and aggregate by
 (season, pair): partial aggregation keeps the shuffle to one row per pair and
@@ -28,7 +29,8 @@ def pearson(x: F.Column, y: F.Column) -> tuple[F.Column, F.Column]:
     both = x.isNotNull() & y.isNotNull()
     xx, yy = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
     n = F.count_if(both)
-    r = F.when(n >= 2, F.try_divide(F.covar_pop(xx, yy), F.stddev_pop(xx) * F.stddev_pop(yy)))
+    varies = (F.min(xx) < F.max(xx)) & (F.min(yy) < F.max(yy))
+    r = F.when((n >= 2) & varies, F.try_divide(F.covar_pop(xx, yy), F.stddev_pop(xx) * F.stddev_pop(yy)))
     return n, r
 
 
@@ -97,7 +99,7 @@ def trend_outliers(current: DataFrame, target: str = "W_PCT", measures=S.TREND_M
     ])).alias("c"), F.col(target).cast("double").alias("y")).select("SEASON", "TEAM_ID", "c.*", "y") \
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
     fit = long.groupBy("SEASON", "measure").agg(
-        F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")).alias("_b"), F.avg("x").alias("_mx"),
+        F.when(F.min("x") < F.max("x"), F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))).alias("_b"), F.avg("x").alias("_mx"),
         F.avg("y").alias("_my"),
     ).where(F.col("_b").isNotNull())
     resid = long.join(fit, ["SEASON", "measure"]).withColumn(
@@ -107,13 +109,18 @@ def trend_outliers(current: DataFrame, target: str = "W_PCT", measures=S.TREND_M
     return ranked.where(F.col("position") <= top).select("SEASON", "measure", "position", "TEAM_ID", "residual")
 
 
-def feature_correlation_matrix(df: DataFrame, column: str = "features") -> np.ndarray:
-    """Pearson correlation matrix of an array-of-doubles column (NaN for constant entries).
+def feature_correlation_matrix(df: DataFrame, n_features: int, column: str = "features") -> np.ndarray:
+    """Pearson correlation matrix of an array-of-doubles column; rows and columns of constant entries are NaN.
 
     MLlib aggregates the Gramian across tasks; only the d x d matrix returns.
     """
-    vec = df.select(array_to_vector(column).alias("_v"))
-    return Correlation.corr(vec, "_v").first()[0].toArray()
+    ranges = df.agg(*[(F.min(F.col(column)[i]) < F.max(F.col(column)[i])) for i in range(n_features)]).first()
+    live = [i for i, varies in enumerate(ranges) if varies]
+    r = np.full((n_features, n_features), np.nan)
+    if live:
+        vec = df.select(array_to_vector(F.array(*[F.col(column)[i] for i in live])).alias("_v"))
+        r[np.ix_(live, live)] = Correlation.corr(vec, "_v").first()[0].toArray()
+    return r
 
 
 def collinear_feature_pairs(train: DataFrame, features=S.FEATURES, threshold: float = 0.75) -> DataFrame:
@@ -122,7 +129,7 @@ def collinear_feature_pairs(train: DataFrame, features=S.FEATURES, threshold: fl
     ``train`` holds a ``features`` array in the order of ``features``.
     """
     feats = list(features)
-    r = feature_correlation_matrix(train)
+    r = feature_correlation_matrix(train, len(feats))
     rows = [(feats[i], feats[j], float(r[i, j])) for i in range(len(feats)) for j in range(i + 1, len(feats))
             if not math.isnan(r[i, j]) and abs(r[i, j]) > threshold]
     return train.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, r double")
@@ -136,7 +143,7 @@ def variance_inflation(train: DataFrame, features=S.FEATURES, exact_tol: float =
     Exact linear combinations (1 - R^2 < ``exact_tol``) get +inf; constant features null.
     """
     feats = list(features)
-    r = feature_correlation_matrix(train)
+    r = feature_correlation_matrix(train, len(feats))
     live = [i for i in range(len(feats)) if not math.isnan(r[i, i])]
     rows = []
     for pos, name in enumerate(feats, start=1):

@@ -11,17 +11,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff import schema as S
 from tipoff.operators import evaluation
+from tipoff.session import materialize, path_exists
 
 ROW_KEY = ["SEASON", "GAME_ID", "TEAM_ID", "OPPONENT_TEAM_ID"]
 SEED = 42
@@ -50,7 +55,9 @@ def scaling_constants(train: DataFrame, features=S.FEATURES) -> DataFrame:
     """Per feature: training mean, population std, and scale (std, or 1 when std is 0)."""
     feats = list(features)
     wide = train.agg(*[a for i in range(len(feats)) for a in (
-        F.avg(F.col("features")[i]).alias(f"m{i}"), F.stddev_pop(F.col("features")[i]).alias(f"s{i}"))])
+        F.avg(F.col("features")[i]).alias(f"m{i}"),
+        F.when(F.min(F.col("features")[i]) == F.max(F.col("features")[i]), 0.0)
+        .otherwise(F.stddev_pop(F.col("features")[i])).alias(f"s{i}"))])
     rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(f).alias("feature"),
                               F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"))
                      for i, f in enumerate(feats)])
@@ -146,6 +153,37 @@ def fit_all(train: DataFrame) -> list[Fitted]:
     return [fit(train) for _, fit in CLASSIFIERS]
 
 
+# How saved models are read back, by the class that each classifier fits.
+READERS = {
+    "logistic_regression": LogisticRegressionModel,
+    "decision_tree_unbounded": DecisionTreeClassificationModel,
+    "decision_tree_depth5": DecisionTreeClassificationModel,
+    "random_forest_untuned": RandomForestClassificationModel,
+    "random_forest_tuned": RandomForestClassificationModel,
+    "boosted_trees": GBTClassificationModel,
+}
+
+
+def save_models(spark: SparkSession, fitted: list[Fitted], folder: str) -> None:
+    """Write each model, with its scaling constants if it has any, to a folder of its own under ``folder``."""
+    for f in fitted:
+        f.model.write().overwrite().save(f"{folder}/{f.name}/model")
+        rows = [(i, float(mean), float(scale)) for i, (mean, scale) in enumerate(f.constants or [])]
+        spark.createDataFrame(rows, "position int, mean double, scale double").write.mode("overwrite").parquet(f"{folder}/{f.name}/constants")
+
+
+def load_models(spark: SparkSession, folder: str) -> list[Fitted]:
+    """The six saved classifiers; fails if one is missing."""
+    absent = [name for name in READERS if not path_exists(spark, f"{folder}/{name}/model")]
+    if absent:
+        raise FileNotFoundError(f"no saved model under {folder}: {', '.join(absent)}")
+    loaded = []
+    for name, reader in READERS.items():
+        rows = spark.read.parquet(f"{folder}/{name}/constants").orderBy("position").collect()
+        loaded.append(Fitted(name, reader.load(f"{folder}/{name}/model"), [(r["mean"], r["scale"]) for r in rows] or None))
+    return loaded
+
+
 def score_all(models: list[Fitted], test: DataFrame) -> DataFrame:
     """One row per model and test row: key, prob_win, prediction, label."""
     out = None
@@ -158,7 +196,7 @@ def score_all(models: list[Fitted], test: DataFrame) -> DataFrame:
 
 def compare(models: list[Fitted], train_rows: int, test: DataFrame) -> DataFrame:
     """Hold-out metrics per model, ordered by ROC AUC descending."""
-    scored = score_all(models, test)
+    scored = materialize(score_all(models, test))
     metrics = evaluation.classification_metrics(scored).join(
         evaluation.roc_auc(scored).select("model_name", "roc_auc"), "model_name")
     return metrics.select(

@@ -7,13 +7,11 @@ the report as a DataFrame.  Nothing is collected; the caller decides the action.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff import schema as S
-from tipoff.operators import cleaning, history, matchups
-from tipoff.session import checkpoint_dir
+from tipoff.operators import cleaning, history, matchups, results
+from tipoff.session import materialize, new_folder
 from tipoff.sources import csv
 from tipoff.sources.tables import read_table
 
@@ -35,18 +33,19 @@ def clean_log(spark: SparkSession, tables: str) -> DataFrame:
     """The clean team-game log, as a lazy plan.
 
     It stays lazy so that each report prunes it to the columns it needs: a
-    report on seasons and teams never parses the box-score text.  The branches
-    that read the rows twice (per-day counts for numbering, per-block totals
-    for the windows) need only a few narrow columns, so recomputing them costs
-    less than writing the wide rows out (measured: 14 s lazy against 20 s
-    written for the whole log at sf0.1, 8 s against 20 s for a per-season count).
+    report on seasons and teams never parses the box-score text.
     """
     return cleaning.clean_game_logs(raw_log(spark, tables))
 
 
+def numbered_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean log for plans that need all its columns: the landed lines are read and deduplicated once."""
+    return cleaning.finish_clean(materialize(cleaning.clean_rows(raw_log(spark, tables))))
+
+
 def matchup_table(spark: SparkSession, tables: str) -> DataFrame:
     """The modelling table: clean rows with own history, opponent features and differences."""
-    return matchups.matchup_features(clean_log(spark, tables))
+    return matchups.matchup_features(materialize(numbered_log(spark, tables)))
 
 
 def ingest_game_logs(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +53,7 @@ def ingest_game_logs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clean_game_logs(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_log(spark, tables)
+    return numbered_log(spark, tables)
 
 
 def quarantine_rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,7 +61,7 @@ def quarantine_rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def own_history_features(spark: SparkSession, tables: str) -> DataFrame:
-    return history.own_history_features(clean_log(spark, tables))
+    return history.own_history_features(materialize(numbered_log(spark, tables)))
 
 
 def opponent_pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,6 +91,21 @@ def difference_identity_check(spark: SparkSession, tables: str) -> DataFrame:
 def export_clean_csv(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the clean log as headed CSV (ISO dates, no index), replacing earlier output,
     and return the files read back with each column cast to its clean type."""
-    path = out or f"{checkpoint_dir(spark)}/clean-csv-{uuid.uuid4().hex}"
+    path = out or new_folder(spark, "clean-csv")
     csv.write_csv(clean_log(spark, tables), path)
     return csv.read_csv_typed(spark, path, S.CLEAN_TYPES).select(*S.CLEAN_COLUMNS)
+
+
+def game_results(spark: SparkSession, tables: str) -> DataFrame:
+    """One result per game, with the games whose sides disagree marked."""
+    return results.game_results(clean_log(spark, tables))
+
+
+def team_schedule_density(spark: SparkSession, tables: str) -> DataFrame:
+    """Games of each team in the seven days before each of its games."""
+    return results.schedule_density(clean_log(spark, tables))
+
+
+def settle_score_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """The ledger of win probabilities with missing outcomes filled in from the clean log."""
+    return results.settle_scores(read_table(spark, tables, "model_scores"), clean_log(spark, tables))

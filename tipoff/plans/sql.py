@@ -517,8 +517,7 @@ UNION ALL SELECT model_name, 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 +
     (f0 * s0 + f1 * s1) / n, n FROM c"""
 
 SQL["model_comparison"] = f"""WITH {SETTLED_SCORES_CTE}
-SELECT *, CAST(CASE WHEN roc_auc IS NOT NULL THEN rank() OVER (ORDER BY roc_auc DESC NULLS LAST) END AS INTEGER)
-    AS auc_rank FROM comparison"""
+SELECT *, CAST(rank() OVER (ORDER BY roc_auc DESC NULLS LAST) AS INTEGER) AS auc_rank FROM comparison"""
 
 SQL["best_model_per_metric"] = f"""WITH {SETTLED_SCORES_CTE},
 long AS (
@@ -542,3 +541,26 @@ SELECT coalesce(l.SEASON, c.SEASON) AS SEASON, coalesce(l.TEAM_ID, c.TEAM_ID) AS
     l.PTS AS log_PTS, CAST(c.PTS AS DOUBLE) AS service_PTS,
     l.GP - c.GP AS GP_diff, l.W - c.W AS W_diff, l.L - c.L AS L_diff, l.PTS - c.PTS AS PTS_diff
 FROM logs l FULL OUTER JOIN current_totals c ON l.SEASON = c.SEASON AND l.TEAM_ID = c.TEAM_ID"""
+
+SQL["settle_score_ledger"] = f"""WITH {CLEAN_LOG_CTE},
+results AS (SELECT SEASON, GAME_ID, TEAM_ID, min(WL) AS result FROM clean_log GROUP BY ALL)
+SELECT s.score_id, s.model_name, s.SEASON, s.GAME_ID, s.TEAM_ID, s.prob_win, coalesce(s.outcome, r.result) AS outcome, s.scored_at,
+    CASE WHEN s.outcome IS NULL AND r.result IS NOT NULL THEN 'settled' WHEN s.outcome IS NULL THEN 'open'
+        WHEN s.outcome <> r.result THEN 'conflict' ELSE 'unchanged' END AS status
+FROM model_scores s LEFT JOIN results r ON s.SEASON = r.SEASON AND s.GAME_ID = r.GAME_ID AND s.TEAM_ID = r.TEAM_ID"""
+
+SQL["team_schedule_density"] = f"""WITH {CLEAN_LOG_CTE}
+SELECT a.SEASON, a.GAME_ID, a.TEAM_ID, a.GAME_DATE, count(b.GAME_DATE) AS GAMES_LAST_7_DAYS
+FROM (SELECT *, row_number() OVER () AS line FROM clean_log) a LEFT JOIN clean_log b
+    ON a.SEASON = b.SEASON AND a.TEAM_ID = b.TEAM_ID AND date_diff('day', b.GAME_DATE, a.GAME_DATE) BETWEEN 1 AND 7
+GROUP BY a.line, a.SEASON, a.GAME_ID, a.TEAM_ID, a.GAME_DATE"""
+
+SQL["game_results"] = f"""WITH {CLEAN_LOG_CTE},
+g AS (SELECT SEASON, GAME_ID, min(GAME_DATE) AS GAME_DATE, count(*) AS n, sum(HOME_GAME) AS homes, sum(WIN) AS wins,
+    max(PTS) FILTER (WHERE WIN = 1) AS won, max(PTS) FILTER (WHERE WIN = 0) AS lost FROM clean_log GROUP BY SEASON, GAME_ID),
+s AS (SELECT *, CASE WHEN n <> 2 THEN 'not_two_teams' WHEN homes <> 1 THEN 'home_unclear' WHEN wins <> 1 THEN 'result_conflict'
+    WHEN won <= lost THEN 'score_conflict' ELSE 'ok' END AS status, n = 2 AND homes = 1 AS clear FROM g)
+SELECT s.SEASON, s.GAME_ID, s.GAME_DATE, h.TEAM_ID AS HOME_TEAM_ID, a.TEAM_ID AS AWAY_TEAM_ID, h.PTS AS HOME_PTS, a.PTS AS AWAY_PTS,
+    h.WIN AS HOME_WIN, s.status
+FROM s LEFT JOIN clean_log h ON s.clear AND h.SEASON = s.SEASON AND h.GAME_ID = s.GAME_ID AND h.HOME_GAME = 1
+LEFT JOIN clean_log a ON s.clear AND a.SEASON = s.SEASON AND a.GAME_ID = s.GAME_ID AND a.HOME_GAME = 0"""

@@ -78,15 +78,15 @@ def _process_batch(catalog: DataFrame, state_dir: str, buckets: int):
             BUCKET: team_bucket(parse_integer_id("TEAM_ID"), buckets), "_batch": F.lit(batch_id)})
         _overwrite_partitions(lines, paths["lines"], ["SEASON", BUCKET, "_batch"])
         touched = [(r["SEASON"], r[BUCKET]) for r in
-                   spark.read.parquet(paths["lines"]).where(F.col("_batch") == batch_id)
+                   spark.read.schema(lines.schema).parquet(paths["lines"]).where(F.col("_batch") == batch_id)
                    .where(F.col(BUCKET).isNotNull()).select("SEASON", BUCKET).distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(paths["lines"]).where(_touched_filter(touched))
+        stored = spark.read.schema(lines.schema).parquet(paths["lines"]).where(_touched_filter(touched))
         clean = clean_game_logs(ingest_game_logs(stored.select(*S.RAW_COLUMNS), catalog))
-        _overwrite_partitions(clean.withColumn(BUCKET, team_bucket(F.col("TEAM_ID"), buckets)),
-                              paths["clean"], ["SEASON", BUCKET])
-        rebuilt = spark.read.parquet(paths["clean"]).where(_touched_filter(touched))
+        clean = clean.withColumn(BUCKET, team_bucket(F.col("TEAM_ID"), buckets))
+        _overwrite_partitions(clean, paths["clean"], ["SEASON", BUCKET])
+        rebuilt = spark.read.schema(clean.schema).parquet(paths["clean"]).where(_touched_filter(touched))
         _overwrite_partitions(standings_from_clean(rebuilt).withColumn(
             BUCKET, team_bucket(F.col("TEAM_ID"), buckets)), paths["standings"], ["SEASON", BUCKET])
 
