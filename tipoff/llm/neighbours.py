@@ -50,16 +50,14 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text")).groupBy("id").agg(F.min("text").alias("text"))
     links = materialize(next_keys(docs.select(F.col(key).alias("id")).where("id is not null")))
-    edited = edit_documents(rows, links)
-    versions = edited.select("id", F.posexplode(F.array("text", "edited")).alias("version", "body"))
-    signed = sign_texts(versions, "body", "id", "version")
-    none = F.array().cast("array<bigint>")
-    pick = lambda version: F.coalesce(F.first(F.when(F.col("version") == version, F.col("signature")), ignorenulls=True), none)
-    signed = signed.groupBy("id").agg(pick(0).alias("own"), pick(1).alias("changed"))
-    facts = edited.select("id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    made = facts.alias("f").join(signed.alias("s"), F.col("f.id").eqNullSafe(F.col("s.id")), "left").select(
-        "f.*", F.coalesce("own", none).alias("own"), F.coalesce("changed", none).alias("changed"))
-    made = materialize(made)
+    # Every word of a version carries the facts of its row, which spares a second pass over the texts.
+    facts = edit_documents(rows, links).withColumns({
+        "n_chars": F.char_length("text").cast("long"), "edited_hash": F.unhex(F.sha2("edited", 256))})
+    versions = facts.select("id", "n_chars", "edited_hash", F.posexplode(F.array("text", "edited")).alias("version", "body"))
+    signed = sign_texts(versions, "body", "id", "n_chars", "edited_hash", "version")
+    pick = lambda version: F.first(F.when(F.col("version") == version, F.col("signature")), ignorenulls=True)
+    made = materialize(signed.groupBy("id").agg(
+        F.first("n_chars").alias("n_chars"), F.lower(F.hex(F.first("edited_hash"))).alias("edited_sha256"), pick(0).alias("own"), pick(1).alias("changed")))
     after = links.join(made.select(F.col("id").alias("next_id"), F.col("own").alias("next_own")), "next_id").select("id", "next_own")
     return made.join(after, "id", "left").select(
         F.col("id").alias(key), "n_chars", "edited_sha256", signature_text("own").alias("fingerprint"), signature_text("changed").alias("edited_fingerprint"),

@@ -23,7 +23,7 @@ def draw_samples(terms: DataFrame, *kept: str, rounds: int = ROUNDS, bins: int =
     sample with a probability equal to the generalised Jaccard similarity of
     their weights: the sum of the minima over the sum of the maxima.  In each
     round every term enters one bin, so a term costs ``rounds`` draws however
-    many samples a signature has.
+    many samples a signature has.  A null term keeps its group without a sample.
     """
     dealt = terms.select(*kept, "term", F.ln("weight").alias("size"), F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
     drawn = dealt.select(
@@ -34,7 +34,7 @@ def draw_samples(terms: DataFrame, *kept: str, rounds: int = ROUNDS, bins: int =
     # One long orders by the value in its upper half and names the sample in its lower half.
     name = F.xxhash64("term", step).bitwiseAND(0xFFFFFFFF)
     order = F.shiftleft(((value + 128) * (1 << 23)).cast("long"), 32)
-    best = drawn.select(*kept, "bin", order.bitwiseOR(name).alias("sample")).groupBy(*kept, "bin").agg(F.min("sample").alias("sample"))
+    best = drawn.select(*kept, "bin", F.when(F.col("term").isNotNull(), order.bitwiseOR(name)).alias("sample")).groupBy(*kept, "bin").agg(F.min("sample").alias("sample"))
     entry = F.shiftleft(F.col("bin").cast("long"), 32).bitwiseOR(F.col("sample").bitwiseAND(0xFFFFFFFF))
     return best.groupBy(*kept).agg(F.array_sort(F.collect_list(entry)).alias("signature"))
 
@@ -52,11 +52,12 @@ def signature_text(signature: str) -> Column:
 
 
 def sign_texts(texts: DataFrame, text: str, *kept: str) -> DataFrame:
-    """(``kept``, signature) of every row, where ``kept`` identifies the row; texts without words have no entry.
+    """(``kept``, signature) of every row, where ``kept`` identifies the row and ``text`` isn't null.
 
-    Terms are the words between white space, weighted by their number.  If the
-    rows are partitioned by one of ``kept``, no shuffle takes place.
+    Terms are the words between white space, weighted by their number; a text
+    without words has an empty signature.  If the rows are partitioned by one of
+    ``kept``, no shuffle takes place.
     """
-    words = texts.select(*kept, F.explode(F.split(text, r"[ \x09-\x0D]+")).alias("word")).where("word <> ''")
-    counted = words.select(*kept, F.xxhash64("word").alias("term")).groupBy(*kept, "term").agg(F.count("*").alias("weight"))
+    words = texts.select(*kept, F.explode(F.split(text, r"[ \x09-\x0D]+")).alias("word"))
+    counted = words.select(*kept, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).groupBy(*kept, "term").agg(F.count("*").alias("weight"))
     return draw_samples(counted, *kept)
