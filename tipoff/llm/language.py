@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tipoff.llm.ngrams import BUCKETS, presence
+from tipoff.llm.ngrams import BUCKETS, ROWS, presence, scaled
 from tipoff.llm.texts import map_texts
 
 UNKNOWN = "und"
@@ -47,12 +47,11 @@ def fit_kernel_ridge(found: np.ndarray, labels: list[str], landmarks: int, penal
     fold into one weight per n-gram and language.
     """
     languages = sorted(set(labels))
-    scaled = found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
-    chosen = scaled[np.linspace(0, len(scaled) - 1, min(landmarks, len(scaled))).astype(int)]
+    chosen = scaled(found[np.linspace(0, len(found) - 1, min(landmarks, len(found))).astype(int)])
     values, vectors = np.linalg.eigh(chosen @ chosen.T)
     use = values > 1e-6 * values.max()
     projection = vectors[:, use] / np.sqrt(values[use])
-    features = scaled @ chosen.T @ projection
+    features = np.vstack([scaled(found[i:i + ROWS]) @ chosen.T for i in range(0, len(found), ROWS)]) @ projection
     targets = np.array([[label == x for x in languages] for label in labels], dtype=float)
     solved = np.linalg.solve(features.T @ features + penalty * np.eye(features.shape[1]), features.T @ targets)
     return LanguageModel(languages, (chosen.T @ (projection @ solved)).astype(np.float32))
@@ -79,7 +78,7 @@ def fit_languages(
     learnt = sorted(tuple(r) for r in map_texts(rows, "text", lambda: packed, [T.StructField("found", T.BinaryType())]).collect())
     if not learnt:
         return None
-    found = np.stack([np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=BUCKETS) for _, bits in learnt]).astype(np.float32)
+    found = np.stack([np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=BUCKETS) for _, bits in learnt])
     return fit_kernel_ridge(found, [name for name, _ in learnt], landmarks, penalty)
 
 

@@ -48,17 +48,16 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     only removes the half, and near_next is null.  Rows that share a key count
     as one document with the lowest of their texts.
     """
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text")).groupBy("id").agg(F.min("text").alias("text"))
-    links = materialize(next_keys(docs.select(F.col(key).alias("id")).where("id is not null")))
-    # Every word of a version carries the facts of its row, which spares a second pass over the texts.
-    facts = edit_documents(rows, links).withColumns({
-        "n_chars": F.char_length("text").cast("long"), "edited_hash": F.unhex(F.sha2("edited", 256))})
-    versions = facts.select("id", "n_chars", "edited_hash", F.posexplode(F.array("text", "edited")).alias("version", "body"))
-    signed = sign_texts(versions, "body", "id", "n_chars", "edited_hash", "version")
+    # As a struct, the key is never null, so every join can read the same shuffled texts.
+    rows = docs.select(F.struct(F.col(key).alias("key")).alias("id"), F.coalesce(text, F.lit("")).alias("text")).groupBy("id").agg(F.min("text").alias("text"))
+    links = materialize(next_keys(docs.where(F.col(key).isNotNull()).select(F.struct(F.col(key).alias("key")).alias("id"))))
+    edited = edit_documents(rows, links)
+    versions = edited.select("id", F.posexplode(F.array("text", "edited")).alias("version", "body"))
     pick = lambda version: F.first(F.when(F.col("version") == version, F.col("signature")), ignorenulls=True)
-    made = materialize(signed.groupBy("id").agg(
-        F.first("n_chars").alias("n_chars"), F.lower(F.hex(F.first("edited_hash"))).alias("edited_sha256"), pick(0).alias("own"), pick(1).alias("changed")))
+    signed = sign_texts(versions, "body", "id", "version").groupBy("id").agg(pick(0).alias("own"), pick(1).alias("changed"))
+    facts = edited.select("id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    made = materialize(facts.join(signed, "id"))
     after = links.join(made.select(F.col("id").alias("next_id"), F.col("own").alias("next_own")), "next_id").select("id", "next_own")
     return made.join(after, "id", "left").select(
-        F.col("id").alias(key), "n_chars", "edited_sha256", signature_text("own").alias("fingerprint"), signature_text("changed").alias("edited_fingerprint"),
+        F.col("id.key").alias(key), "n_chars", "edited_sha256", signature_text("own").alias("fingerprint"), signature_text("changed").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), F.when(F.col("next_own").isNotNull(), likeness("own", "next_own")).alias("near_next"))

@@ -30,3 +30,9 @@ def presence(texts: list[str]) -> Iterator[np.ndarray]:
             mixed = mixed * factors[0] + (codes[order - 1:order - 1 + len(rows)] + np.uint64(order)) * factors[1]
             found[rows + ((mixed ^ mixed >> np.uint64(29)) * factors[2] >> shift).astype(np.int64)] = 1
         yield found.reshape(len(padded), BUCKETS)
+
+
+def scaled(found: np.ndarray) -> np.ndarray:
+    """Rows of a 0/1 matrix at length one, so that products of rows are kernel values."""
+    found = found.astype(np.float32)
+    return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tipoff.llm.ngrams import BUCKETS, presence
+from tipoff.llm.ngrams import BUCKETS, presence, scaled
 from tipoff.llm.texts import map_texts
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
@@ -97,21 +97,17 @@ class QualityScorer:
         return np.where([bool((t or "").strip()) for t in texts], values, 0.0)
 
 
-def scaled(found: np.ndarray) -> np.ndarray:
-    found = found.astype(np.float32)
-    return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
-
-
-def fit_scorer(found: np.ndarray, repeats: np.ndarray, good: np.ndarray, passes: int = 30, batch: int = 64) -> QualityScorer:
+def fit_scorer(found: np.ndarray, repeats: np.ndarray, good: np.ndarray, passes: int = 15, batch: int = 64) -> QualityScorer:
     """Fit the scorer to probabilities by gradient steps scaled for each weight (AdaGrad)."""
-    features, rng = np.hstack([scaled(found), repeats[:, None], np.ones((len(found), 1))]).astype(np.float32), np.random.default_rng(0)
-    weights, seen = np.zeros(features.shape[1], dtype=np.float32), np.full(features.shape[1], 1e-6, dtype=np.float32)
+    others, rng = np.stack([repeats, np.ones(len(found))], axis=1).astype(np.float32), np.random.default_rng(0)
+    weights, seen = np.zeros(BUCKETS + 2, dtype=np.float32), np.full(BUCKETS + 2, 1e-6, dtype=np.float32)
     for _ in range(passes):
-        order = rng.permutation(len(features))
+        order = rng.permutation(len(found))
         for first in range(0, len(order), batch):
             rows = order[first:first + batch]
-            error = 1 / (1 + np.exp(-features[rows] @ weights)) - good[rows]
-            slope = error @ features[rows] / len(rows) + 1e-5 * weights
+            features = np.hstack([scaled(found[rows]), others[rows]])
+            error = 1 / (1 + np.exp(-features @ weights)) - good[rows]
+            slope = error @ features / len(rows) + 1e-5 * weights
             seen += slope ** 2
             weights -= 0.1 * slope / np.sqrt(seen)
     return QualityScorer(weights[:-1], float(weights[-1]))
