@@ -72,3 +72,32 @@ def test_landed_extracts_are_read_by_season_folder(spark, tmp_path):
     one = tag_batch(lines.drop("SEASON", "SEASON_TYPE").limit(3), SEASON="2030-31", SEASON_TYPE="Regular Season")
     both = union_extracts([one, lines.select("GAME_ID", "SEASON").limit(2)])
     assert both.count() == 5 and set(both.columns) >= {"SEASON", "SEASON_TYPE", "GAME_ID"}
+
+
+def test_csv_extracts_are_ingested_in_file_order(spark, tmp_path):
+    from tipoff.sources.landed import csv_extract_path
+
+    root, out = str(tmp_path / "extracts"), str(tmp_path / "raw")
+    catalog = spark.createDataFrame([("2024-25", "Regular Season", True), ("2025-26", "Regular Season", True)],
+                                    "SEASON string, SEASON_TYPE string, requested boolean")
+    names = [c for c in S.RAW_COLUMNS if c not in S.LANDING_COLUMNS]
+
+    def extract(season, games, columns):
+        # Made-up lines; the team name tells them apart.
+        filled = {"SEASON": season, "SEASON_TYPE": "Regular Season", "GAME_DATE": "2025-01-02", "TEAM_ID": "007", "WL": None, "MATCHUP": ""}
+        lines = [{**dict.fromkeys(columns, "1"), **filled, "GAME_ID": g, "TEAM_NAME": name} for g, name in games]
+        df = spark.createDataFrame([tuple(x[c] for c in columns) for x in lines], ", ".join(f"{c} string" for c in columns)).coalesce(1)
+        csv.write_csv(df, csv_extract_path(root, season, "Regular Season"))
+
+    extract("2024-25", [("21", 'Été, "A"\nB'), ("0000000021", "later copy"), ("22", " padded ")], names)
+    with pytest.raises(FileNotFoundError):
+        jobs.ingest_csv_job(spark, root, catalog, out)
+    extract("2025-26", [("23", "other order")], names[::-1])
+    jobs.ingest_csv_job(spark, root, catalog, out)
+    kept = spark.read.parquet(out).orderBy("GAME_ID").select("line_no", "GAME_ID", "TEAM_ID", "TEAM_NAME", "WL", "MATCHUP").collect()
+    assert [tuple(r) for r in kept] == [
+        (1, "0000000021", "007", 'Été, "A"\nB', None, ""), (3, "0000000022", "007", " padded ", None, ""), (1, "0000000023", "007", "other order", None, "")]
+    extract("2025-26", [("24", "no outcome column")], [c for c in names if c != "WL"] + ["WL_"])
+    with pytest.raises(ValueError, match="WL"):
+        jobs.ingest_csv_job(spark, root, catalog, out)
+    assert spark.read.parquet(out).count() == 3

@@ -215,6 +215,19 @@ def coefficients(fitted: Fitted, features=S.FEATURES) -> list[tuple]:
     return [(f, p, c, rank[f]) for f, p, c in rows]
 
 
+def explain(fitted: Fitted, rows: DataFrame) -> DataFrame:
+    """What each feature adds to the log odds of a win, for every row of the feature matrix.
+
+    ``baseline`` is the intercept, and baseline plus ``contributions`` (in feature
+    order) are the log odds of ``prob_win``.  For a fitted logistic regression.
+    """
+    weights, baseline = fitted.model.coefficients.toArray().tolist(), float(fitted.model.intercept)
+    scaled = standardize(rows, fitted.constants).select(
+        *ROW_KEY, F.lit(baseline).alias("baseline"), F.array(*[F.col("features")[i] * F.lit(w) for i, w in enumerate(weights)]).alias("contributions"))
+    log_odds = F.aggregate("contributions", F.col("baseline"), lambda total, c: total + c)
+    return scaled.withColumn("prob_win", 1 / (1 + F.exp(-log_odds)))
+
+
 def importances(fitted: Fitted, features=S.FEATURES, top: int = 15) -> list[tuple]:
     """(model, feature, position, importance, rank, listing) rows; ``listing`` orders the
     ``top`` largest importances ascending, as they are drawn in a bar chart."""

@@ -8,8 +8,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.operators import correlation, evaluation, profiling, quality, totals
+from tipoff.operators import calibration, correlation, evaluation, profiling, quality, totals
 from tipoff.plans.gamelog import clean_log, landed_log, season_catalog
+from tipoff.session import materialize, new_folder
 from tipoff.sources.tables import read_table
 
 
@@ -179,5 +180,13 @@ def best_model_per_metric(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.best_model_per_metric(model_comparison(spark, tables))
 
 
+def calibrate_scores(spark: SparkSession, tables: str, save_to: str | None = None) -> DataFrame:
+    """Settled scores with calibrated probabilities; the models' maps are saved under ``save_to`` or a new shared folder."""
+    settled = materialize(settled_scores(spark, tables))
+    maps = calibration.fit_calibration(settled)
+    calibration.save_calibration(maps, save_to or new_folder(spark, "calibration"))
+    return calibration.calibrate(settled, maps)
+
+
 def paired_probability_gap(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.paired_probability_gap(read_table(spark, tables, "model_scores"))
