@@ -205,6 +205,36 @@ def compare(models: list[Fitted], train_rows: int, test: DataFrame) -> DataFrame
     ).orderBy(F.col("roc_auc").desc_nulls_last(), "model_name")
 
 
+def validate_by_season(train: DataFrame, penalties=(0.0001, 0.01, 1.0)) -> DataFrame:
+    """Choose the logistic regression's C: every season is predicted from earlier seasons only.
+
+    One row per C and predicted season, with the log loss and AUC there, the
+    mean loss of the C, and whether that C is chosen for the smallest mean.
+    Seasons whose earlier games all have one label are left out.  Without any
+    such season the result is empty.
+    """
+    spark = train.sparkSession
+    scored = spark.createDataFrame([], "fold string, C double, SEASON string, n_train long, label double, prob_win double, loss double")
+    away_from_label = F.when(F.col("label") == 1, -F.col("log_odds")).otherwise(F.col("log_odds"))
+    for (season,) in train.select("SEASON").distinct().orderBy("SEASON").collect():
+        earlier = train.where(F.col("SEASON") < season).cache()
+        n_train, labels = earlier.agg(F.count("*"), F.count_distinct("label")).first()
+        for c in penalties if labels == 2 else ():
+            fitted = fit_logistic_regression(earlier, c)
+            rows = fitted.model.transform(_vectors(standardize(train.where(F.col("SEASON") == season), fitted.constants)))
+            scored = scored.unionByName(_win_probability(rows).withColumn("log_odds", vector_to_array("rawPrediction")[1]).select(
+                F.lit(f"{c} {season}").alias("fold"), F.lit(c).alias("C"), "SEASON", F.lit(n_train).cast("long").alias("n_train"), "label", "prob_win",
+                (F.greatest(away_from_label, F.lit(0.0)) + F.log1p(F.exp(-F.abs("log_odds")))).alias("loss")))
+        earlier.unpersist()
+    scored = materialize(scored)
+    folds = materialize(scored.groupBy("fold", "C", "SEASON", "n_train").agg(F.count("*").alias("n_valid"), F.avg("loss").alias("log_loss")).join(
+        evaluation.roc_auc(scored, "fold").select("fold", "roc_auc"), "fold"))
+    means = folds.groupBy("C").agg(F.avg("log_loss").alias("mean_log_loss"))
+    best = means.orderBy("mean_log_loss", "C").first()
+    return folds.join(means, "C").select("C", "SEASON", "n_train", "n_valid", "log_loss", "roc_auc", "mean_log_loss",
+                                         (F.col("C") == F.lit(best.C if best else None)).alias("chosen"))
+
+
 def coefficients(fitted: Fitted, features=S.FEATURES) -> list[tuple]:
     """(feature, position, coefficient, order) rows: standardised-scale coefficients,
     ``order`` ranking them by signed value, ties by position."""

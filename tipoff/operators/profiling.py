@@ -3,10 +3,8 @@ per-team summaries.
 
 Each report is a single aggregation over the log.  Measure summaries unpivot
 the measures into one (measure, value) stream and group it by measure, with
-partial aggregation in every task.  Exact quartiles use ``percentile``, whose
-buffer is a value -> count map merged across tasks, so its size follows the
-number of distinct values of a measure, not the row count;
-``approx_measure_quantiles`` is the sketch for unbounded value sets.
+partial aggregation in every task.  Exact quartiles come from the rows counted
+per distinct value; ``approx_measure_quantiles`` is the one-pass sketch.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tipoff import schema as S
 from tipoff.functions.parse import strip_whitespace
+from tipoff.operators.running import total_before
 
 _QUARTILES = [0.25, 0.5, 0.75]
 
@@ -48,15 +47,23 @@ def _all_measures(summary: DataFrame, measures: list[str]) -> DataFrame:
 
 def describe_measures(clean: DataFrame, measures=S.MEASURES) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per measure."""
-    ms = list(measures)
-    v = F.col("value")
-    q = F.percentile(v, F.array(*[F.lit(x) for x in _QUARTILES]))
-    summary = _measure_values(clean, ms).groupBy("measure").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max"))
-    out = _all_measures(summary, ms)
-    return out.select("measure", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
+    ms, v, n = list(measures), F.col("value"), F.col("n")
+    counts = _measure_values(clean, ms).where(v.isNotNull()).groupBy("measure", "value").agg(F.count("*").alias("n"))
+    placed = total_before(counts, ["measure"], [v], n, "before")
+    whole = placed.groupBy("measure").agg(F.sum("n").alias("count"), (F.sum(v * n) / F.sum("n")).alias("mean"),
+                                          F.min(v).alias("min"), F.max(v).alias("max"))
+
+    def quartile(q: float):
+        at = (F.col("count") - 1) * q
+        below, above = [F.max(F.when((F.col("before") <= i) & (i < F.col("before") + n), v)) for i in (F.floor(at), F.ceil(at))]
+        return below + (above - below) * (at - F.floor(at))
+
+    spread = F.sqrt(F.try_divide(F.sum(n * (v - F.col("mean")) ** 2), F.col("count") - 1))
+    summary = placed.join(whole, "measure").groupBy("measure", "count", "mean", "min", "max").agg(
+        F.when((F.col("min") == F.col("max")) & (F.col("count") > 1), 0.0).otherwise(spread).alias("std"),
+        *[quartile(q).alias(f"q{q * 100:.0f}") for q in _QUARTILES])
+    return _all_measures(summary, ms).select(
+        "measure", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def approx_measure_quantiles(clean: DataFrame, measures=S.MEASURES, accuracy: int = 10_000) -> DataFrame:

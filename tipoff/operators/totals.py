@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tipoff import schema as S
 from tipoff.functions.util import ratio, round_half_up
 from tipoff.operators.cleaning import keep_first
+from tipoff.operators.running import total_before
 
 _SUMMED = ["FGM", "FGA", "FG3M", "FG3A", "FTM", "FTA", "REB", "AST", "TOV", "PTS", "PLUS_MINUS"]
 
@@ -60,9 +61,8 @@ def current_season_totals(snapshots: DataFrame) -> DataFrame:
 
 def standings(current: DataFrame) -> DataFrame:
     """Teams of each season ordered by W_PCT descending (nulls last), then TEAM_ID."""
-    w = Window.partitionBy("SEASON").orderBy(F.col("W_PCT").desc_nulls_last(), F.col("TEAM_ID").asc())
-    return current.select("SEASON", F.row_number().over(w).cast("int").alias("position"), "TEAM_ID",
-                          "TEAM_NAME", "W", "L", "W_PCT")
+    placed = total_before(current, ["SEASON"], [F.col("W_PCT").desc_nulls_last(), F.col("TEAM_ID").asc()], F.lit(1), "_ahead")
+    return placed.select("SEASON", (F.col("_ahead") + 1).cast("int").alias("position"), "TEAM_ID", "TEAM_NAME", "W", "L", "W_PCT")
 
 
 def _long(current: DataFrame, measures: list[str]) -> DataFrame:
@@ -87,14 +87,14 @@ def leaderboards(current: DataFrame, measures=S.LEADERBOARD_MEASURES, top: int =
 def metric_ranks(current: DataFrame, measures=S.TOTAL_MEASURES, ascending=S.ASCENDING_RANK_MEASURES) -> DataFrame:
     """``<measure>_RANK`` = 1 + teams of the season with a strictly better value.
 
-    The measures are unpivoted so that a single window, partitioned by
-    (season, measure), ranks them all in parallel; the ranks are pivoted back
-    with a grouped ``max`` per team.  Null values have null ranks.
+    The measures are unpivoted and the teams counted per distinct value; a rank
+    is one more than the teams at better values.  Null values have null ranks.
     """
-    long = _long(current, list(measures)).withColumn(
-        "_key", F.when(F.col("measure").isin(*ascending), F.col("value")).otherwise(-F.col("value")))
-    w = Window.partitionBy("SEASON", "measure").orderBy("_key")
-    ranked = long.withColumn("_rank", F.rank().over(w).cast("int"))
+    long = _long(current, list(measures))
+    value = ["SEASON", "measure", "value"]
+    better_first = F.when(F.col("measure").isin(*ascending), F.col("value")).otherwise(-F.col("value"))
+    ranks = total_before(long.groupBy(*value).count(), ["SEASON", "measure"], [better_first], F.col("count"), "_better")
+    ranked = long.join(ranks.select(*value, (F.col("_better") + 1).alias("_rank")), value)
     wide = ranked.groupBy("SEASON", "TEAM_ID").agg(
         *[F.max(F.when(F.col("measure") == m, F.col("_rank"))).alias(f"{m}_RANK") for m in measures])
     teams = current.select("SEASON", "TEAM_ID")

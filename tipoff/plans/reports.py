@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.operators import calibration, correlation, evaluation, profiling, quality, totals
+from tipoff.operators import calibration, correlation, evaluation, profiling, quality, ratings, totals
 from tipoff.plans.gamelog import clean_log, landed_log, season_catalog
 from tipoff.session import materialize, new_folder
 from tipoff.sources.tables import read_table
@@ -126,6 +126,11 @@ def totals_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return totals.totals_reconciliation(season_totals_from_logs(spark, tables), current_totals(spark, tables))
 
 
+def team_power_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each team's scoring margin, adjusted for its opponents."""
+    return ratings.team_power_ratings(clean_log(spark, tables))
+
+
 def standings(spark: SparkSession, tables: str) -> DataFrame:
     return totals.standings(current_totals(spark, tables))
 
