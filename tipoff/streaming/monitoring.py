@@ -37,7 +37,8 @@ def replace_latest(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupStat
     if new != old:
         state.update(new)
         changes = [(key[0], score[2], score[3], rows) for score, rows in ((old, -1), (new, 1)) if score and score[3] != UNSETTLED]
-        yield pd.DataFrame(changes, columns=["model_name", "prob_win", "label", "rows"])
+        if changes:
+            yield pd.DataFrame(changes, columns=["model_name", "prob_win", "label", "rows"])
 
 
 def start_model_monitoring_stream(spark: SparkSession, landing_dir: str, state_dir: str,
