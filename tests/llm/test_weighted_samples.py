@@ -2,9 +2,11 @@ import hashlib
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.llm.odd_rows import ODD_TEXTS, documents
 from tipoff.llm.neighbours import compare_with_edits
-from tipoff.llm.weighted_samples import draw_samples, likeness
+from tipoff.llm.weighted_samples import draw_samples, likeness, sign_texts
 
 
 def test_edits_follow_the_next_document(spark):
@@ -43,3 +45,16 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
         x, y = pairs[row.pair]
         errors.append(abs(row.near - sum((x & y).values()) / sum((x | y).values())))
     assert max(errors) < 0.05
+
+
+def test_frequent_words_count_as_often_as_they_occur(spark):
+    rows, similarity = [], {"shared": 100 / 298, "own": 99 / 299}
+    for pair in range(60):
+        common = [f"c{pair}-{i}" for i in range(99)]
+        for side in "ab":
+            others = [f"{side}{pair}-{i}" for i in range(99)]
+            rows += [("shared", pair, side, " ".join([f"s{pair}"] * 100 + others)), ("own", pair, side, " ".join([f"{side}{pair}"] * 100 + common))]
+    signed = sign_texts(spark.createDataFrame(rows, "kind string, pair int, side string, text string"), "text", "kind", "pair", "side")
+    a, b = (signed.where(f"side = '{s}'").selectExpr("kind", "pair", f"signature AS {s}") for s in "ab")
+    near = a.join(b, ["kind", "pair"]).groupBy("kind").agg(F.avg(likeness("a", "b")).alias("near")).collect()
+    assert {r.kind for r in near} == set(similarity) and all(abs(r.near - similarity[r.kind]) < 0.05 for r in near), near

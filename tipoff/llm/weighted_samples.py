@@ -9,34 +9,25 @@ ROUNDS = 2
 BINS = 24
 
 
-def uniform(seed: int) -> Column:
-    """A number in (0, 1) that depends on the term, the round and ``seed`` only."""
-    return (F.shiftrightunsigned(F.xxhash64("term", "round", F.lit(seed)), 11) + 0.5) * (1 / (1 << 53))
-
-
 def draw_samples(terms: DataFrame, *kept: str, rounds: int = ROUNDS, bins: int = BINS) -> DataFrame:
-    """``signature`` of every group of ``terms`` (columns ``kept``, term, weight): one sample for each bin.
-
-    Every term draws r and c from Gamma(2, 1) and b from the unit interval.
-    With t = floor(ln(weight) / r + b), the term with the lowest
-    c exp(-r (t - b + 1)) is the sample (term, t).  Two groups draw the same
-    sample with a probability equal to the generalised Jaccard similarity of
-    their weights: the sum of the minima over the sum of the maxima.  In each
-    round every term enters one bin, so a term costs ``rounds`` draws however
-    many samples a signature has.  A null term keeps its group without a sample.
+    """``signature`` of every group of ``terms`` (columns ``kept``, term, weight): ``bins`` samples from each round.
+
+    A weight is a whole number and stands for that many copies of its term,
+    numbered from 1.  Every copy draws a number for every sample, which depends
+    on the term, the copy and the sample only, and the lowest one is the sample.
+    Two groups draw the same sample if the lowest copy of both together is one
+    that both hold, so with a probability equal to the generalised Jaccard
+    similarity of their weights: the sum of the minima over the sum of the
+    maxima.  A round draws its samples in one pass over the copies.  A null term
+    keeps its group without a sample.
     """
-    dealt = terms.select(*kept, "term", F.ln("weight").alias("size"), F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
-    drawn = dealt.select(
-        *kept, "term", "size", (F.col("round") * bins + F.pmod(F.xxhash64("round", "term"), F.lit(bins))).cast("int").alias("bin"),
-        (-F.ln(uniform(1) * uniform(2))).alias("r"), F.ln(-F.ln(uniform(3) * uniform(4))).alias("log_c"), uniform(5).alias("b"))
-    step = F.floor(F.col("size") / F.col("r") + F.col("b"))
-    value = F.col("log_c") - F.col("r") * (step - F.col("b") + 1)
-    # One long orders by the value in its upper half and names the sample in its lower half.
-    name = F.xxhash64("term", step).bitwiseAND(0xFFFFFFFF)
-    order = F.shiftleft(((value + 128) * (1 << 23)).cast("long"), 32)
-    best = drawn.select(*kept, "bin", F.when(F.col("term").isNotNull(), order.bitwiseOR(name)).alias("sample")).groupBy(*kept, "bin").agg(F.min("sample").alias("sample"))
-    entry = F.shiftleft(F.col("bin").cast("long"), 32).bitwiseOR(F.col("sample").bitwiseAND(0xFFFFFFFF))
-    return best.groupBy(*kept).agg(F.array_sort(F.collect_list(entry)).alias("signature"))
+    copies = terms.select(*kept, "term", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))).alias("copy"))
+    dealt = copies.select("*", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
+    draws = [F.min(F.when(F.col("term").isNotNull(), F.xxhash64(F.xxhash64("term", "copy", "round"), F.lit(i)))).alias(f"sample_{i}") for i in range(bins)]
+    drawn = dealt.groupBy(*kept, "round").agg(*draws)
+    entries = [F.shiftleft((F.col("round") * bins + i).cast("long"), 32).bitwiseOR(F.col(f"sample_{i}").bitwiseAND(0xFFFFFFFF)) for i in range(bins)]
+    passes = drawn.select(*kept, F.array_compact(F.array(*entries)).alias("entries"))
+    return passes.groupBy(*kept).agg(F.array_sort(F.flatten(F.collect_list("entries"))).alias("signature"))
 
 
 def likeness(a: str, b: str) -> Column:
