@@ -34,6 +34,20 @@ def test_shards_fit_their_limit(spark):
     assert all(sum(s) <= 200 or len(s) == 1 for s in sizes.values())
 
 
+def test_written_shards_hold_every_row(spark, tmp_path):
+    rows = [(i, "x" * (i % 90)) for i in range(200)] + [(None, "null key"), (None, None), (7, "repeated key")] + [(5, "same")] * 90
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for limit in (200, 1 << 20):
+        path = str(tmp_path / str(limit))
+        sharding.write_shards(docs, path, limit)
+        written = sharding.read_shards(spark, path, docs.schema)
+        assert sorted(map(tuple, written.select("doc_id", "text").collect()), key=str) == sorted(rows, key=str)
+        listed = sharding.list_shards(written).collect()
+        assert len(listed) == len(rows) and all(r.shard_bytes <= limit for r in listed)
+        assert {r.shard for r in listed} == {r.shard for r in sharding.assign_shards(docs, limit).collect()}
+        assert len(written.inputFiles()) == len({r.shard for r in listed})
+
+
 def test_classifiers_take_odd_rows(spark):
     docs = documents(spark, TEXTS)
     labelled = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b"))

@@ -82,5 +82,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard of every document."""
-    return sharding.assign_shards(read_table(spark, folder, "documents"), SHARD_BYTES)
+    """Write the documents in shards to a new shared folder, and list the shard of every written document."""
+    docs, path = read_table(spark, folder, "documents"), new_folder(spark, "shards")
+    sharding.write_shards(docs, path, SHARD_BYTES)
+    return sharding.list_shards(sharding.read_shards(spark, path, docs.schema))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tipoff.session import materialize
@@ -33,40 +34,64 @@ def split_buckets(rows: DataFrame, depth: int, limit: int) -> DataFrame:
     return levels.join(fitting, "shard").groupBy("cell").agg(F.min_by(F.struct("shard", "shard_bytes"), "bits").alias("to")).select("cell", "to.*")
 
 
-def assign_shards(docs: DataFrame, limit: int = 64 << 20, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, shard, n_bytes, shard_bytes) for every row of ``docs``.
+def place_rows(docs: DataFrame, limit: int, key: str, text: str) -> DataFrame:
+    """(row, shard, n_bytes, shard_bytes) for every row of ``docs``, which ``row`` holds whole.
 
-    ``shard`` is a prefix of the row's hash bits, and the UTF-8 texts of a shard
-    take at most ``limit`` bytes together; a single longer text has a shard of
-    its own.  Null texts and empty ones take no bytes.  The hash covers the key,
-    then the text, so repeated or null keys can part, too.  Rows equal in both
-    whose copies exceed the limit fill numbered pages, which each input
-    partition numbers by itself.
+    A directory has at most 2 ** ``STEP_BITS`` entries, so it goes to the rows
+    and no text moves.  Only rows that a directory leaves out are copied.
     """
-    rows = materialize(docs.select(
-        F.col(key).alias("id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-        F.xxhash64(F.col(key).cast("string")).alias("first_hash"), F.xxhash64(text).alias("second_hash")))
-    placed, result = rows, []
+    placed, result = docs.select(
+        F.struct("*").alias("row"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+        F.xxhash64(F.col(key).cast("string")).alias("first_hash"), F.xxhash64(text).alias("second_hash")), []
+    columns = placed.columns
     for depth in range(0, HASH_BITS, STEP_BITS):
         directory = materialize(split_buckets(placed, depth, limit))
-        dealt = placed.withColumn("cell", prefix(depth + STEP_BITS)).join(directory, "cell", "left")
-        result.append(dealt.where("shard is not null").select("id", "shard", "n_bytes", "shard_bytes"))
-        placed = materialize(dealt.where("shard is null").select(rows.columns))
+        dealt = placed.withColumn("cell", prefix(depth + STEP_BITS)).join(F.broadcast(directory), "cell", "left")
+        result.append(dealt.where("shard is not null").select("row", "shard", "n_bytes", "shard_bytes"))
+        placed = materialize(dealt.where("shard is null").select(columns))
         if placed.isEmpty():
             break
     else:
         same = Window.partitionBy("first_hash", "second_hash", "part")
-        pages = placed.withColumn("part", F.spark_partition_id()).withColumn("row", F.row_number().over(same.orderBy("n_bytes")) - 1)
-        page = F.concat_ws("-", prefix(HASH_BITS), "part", F.floor(F.col("row") / F.greatest(F.lit(1), F.floor(limit / F.col("n_bytes")))))
-        pages = pages.select("id", page.alias("shard"), "n_bytes")
-        result.append(pages.join(pages.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select("id", "shard", "n_bytes", "shard_bytes"))
+        pages = placed.withColumn("part", F.spark_partition_id()).withColumn("number", F.row_number().over(same.orderBy("n_bytes")) - 1)
+        page = F.concat_ws("-", prefix(HASH_BITS), "part", F.floor(F.col("number") / F.greatest(F.lit(1), F.floor(limit / F.col("n_bytes")))))
+        pages = materialize(pages.select("row", page.alias("shard"), "n_bytes"))
+        result.append(pages.join(pages.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select("row", "shard", "n_bytes", "shard_bytes"))
     shards = result[0]
     for more in result[1:]:
         shards = shards.union(more)
-    return shards.withColumnRenamed("id", key)
+    return shards
+
+
+def assign_shards(docs: DataFrame, limit: int = 64 << 20, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, shard, n_bytes, shard_bytes) for every row of ``docs``.
+
+    ``shard`` is a prefix of the row's hash bits, and the UTF-8 texts of a shard
+    take at most ``limit`` bytes together; a single longer text has a shard of
+    its own.  Null texts and empty ones take no bytes.  The hash covers the key,
+    then the text, so repeated or null keys can part, too.  Rows equal in both
+    whose copies exceed the limit fill numbered pages, which each input
+    partition numbers by itself.
+    """
+    return place_rows(docs, limit, key, text).select(F.col("row")[key].alias(key), "shard", "n_bytes", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = 64 << 20, key: str = "doc_id", text: str = "text") -> None:
-    """Write ``docs``, whose keys must be unique and filled, as one folder ``shard=...`` for each shard."""
-    shards = assign_shards(docs, limit, key, text).select(key, "shard")
-    docs.join(shards, key).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write all rows and columns of ``docs`` as one folder ``shard=...`` with one file for each shard of ``assign_shards``."""
+    place_rows(docs, limit, key, text).select("row.*", "shard").repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``write_shards`` has written, whose columns are ``schema``, with their ``shard``.
+
+    Shard names stay text, leading zeros included.  If one shard holds
+    everything, its name is empty, which a folder name can only state as null.
+    """
+    written = spark.read.schema(T.StructType([*schema.fields, T.StructField("shard", T.StringType())])).parquet(path)
+    return written.withColumn("shard", F.coalesce("shard", F.lit("")))
+
+
+def list_shards(written: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, shard, n_bytes, shard_bytes) for every row that ``read_shards`` returns, measured on the texts themselves."""
+    rows = written.select(key, "shard", F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
+    return rows.join(rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select(key, "shard", "n_bytes", "shard_bytes")
