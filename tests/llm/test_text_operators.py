@@ -63,3 +63,10 @@ def test_main_text_of_a_page():
     nodes, stream = main_text.parse(page)
     assert main_text.block_texts(stream, [bool(m) for m in main_text.hint(nodes)]) == "Title\nOne & two\nThree"
     assert main_text.block_texts(*reversed([[True], main_text.parse("")[1]])) == ""
+
+
+def test_blocks_of_long_pages_have_their_place():
+    for n in (4, 500):
+        nodes, _ = main_text.parse("<p>Text</p>" * n)
+        places = [row[main_text.FEATURES.index("place")] for row in main_text.describe(nodes)]
+        assert places == [0.5] + [i / n for i in range(n)]

@@ -49,6 +49,7 @@ class Node:
     chars: int = 0
     linked: int = 0
     tags: int = 1
+    place: int = 0
 
 
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
@@ -86,9 +87,10 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
             continue
         names = {n for a in ATTRIBUTES.finditer(piece[4]) for n in NAME_PARTS.findall(a[1].lower())}
         parent = open_nodes[-1]
+        place = len(nodes[parent].children)
         nodes[parent].children.append(len(nodes))
         open_nodes.append(len(nodes))
-        nodes.append(Node(tag, names, parent, nodes[parent].depth + 1))
+        nodes.append(Node(tag, names, parent, nodes[parent].depth + 1, place=place))
     for node in reversed(nodes[1:]):
         above = nodes[node.parent]
         above.chars, above.linked, above.tags = above.chars + node.chars, above.linked + node.linked, above.tags + node.tags
@@ -104,7 +106,7 @@ def describe(nodes: list[Node]) -> list[list[float]]:
         rows.append([
             n.tag in FURNITURE, n.tag in ARTICLE, bool(n.names & FURNITURE_NAMES), bool(n.names & ARTICLE_NAMES), inside[i],
             n.depth, np.log1p(n.chars), n.chars / n.tags, n.linked / max(1, n.chars), n.chars / max(1, nodes[0].chars), n.chars / max(1, above.chars),
-            len(above.children), above.children.index(i) / len(above.children) if 0 < i and len(above.children) < 100 else 0.5])
+            len(above.children), n.place / len(above.children) if i else 0.5])
     return rows
 
 
