@@ -1,4 +1,5 @@
 import random
+import re
 
 from tests.llm.odd_rows import ODD_TEXTS, documents
 from tipoff.llm.line_runs import remove_repeated_runs
@@ -9,7 +10,7 @@ def plain(texts, min_words):
     rows, runs, kept = [], {}, []
     for text in texts:
         raw = (text or "").split("\n")
-        rows.append((raw, [i for i, line in enumerate(raw) if line.strip(" ")]))
+        rows.append((raw, [i for i, line in enumerate(raw) if line.strip(" \t\v\f\r")]))
     for d, (raw, filled) in enumerate(rows):
         for a in range(len(filled)):
             for b in range(a + 1, len(filled) + 1):
@@ -19,7 +20,7 @@ def plain(texts, min_words):
         for a in range(len(filled)):
             for b in range(a + 1, len(filled) + 1):
                 run = tuple(raw[i] for i in filled[a:b])
-                if sum(len([w for w in line.split(" ") if w]) for line in run) >= min_words and runs[run] < (d, a):
+                if sum(len([w for w in re.split(r"[ \t\v\f\r]+", line) if w]) for line in run) >= min_words and runs[run] < (d, a):
                     gone.update(range(filled[a], filled[b] if b < len(filled) else len(raw)))
         kept.append("\n".join(line for i, line in enumerate(raw) if i not in gone) if gone else texts[d])
     return kept
@@ -40,6 +41,13 @@ def test_same_as_comparing_all_runs(spark):
         assert all(r.n_tokens == "kept" and r["rank"] == r.doc_id - 1 for r in rows)
 
 
+def test_words_between_any_white_space_count(spark):
+    for gap in ("\t", "\r", " \t ", "\f", "\v"):
+        passage = gap.join(["word"] * 60)
+        rows = remove_repeated_runs(documents(spark, [passage, "own line\n" + passage])).collect()
+        assert {r.doc_id: r.text for r in rows} == {1: passage, 2: "own line"}
+
+
 def test_repeated_and_null_rows(spark):
     long = "word " * 60
     rows = spark.createDataFrame([(1, long), (1, long), (None, long), (2, long), (3, None)], "doc_id long, text string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -12,11 +14,12 @@ DOC = ["id", "digest"]
 
 
 def count_words(line: str) -> Column:
-    """Pieces of a line between spaces."""
+    """Pieces of a line between white space; lines with single spaces only need no pattern."""
     trimmed = F.trim(line)
     single = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1
-    several = F.size(F.split(trimmed, " +"))
-    return F.when(trimmed == "", 0).when(F.contains(trimmed, F.lit("  ")), several).otherwise(single)
+    several = F.size(F.array_remove(F.split(trimmed, r"[ \x09-\x0D]+"), ""))
+    uneven = reduce(Column.__or__, [F.contains(trimmed, F.lit(c)) for c in ("  ", "\t", "\v", "\f", "\r")])
+    return F.when(trimmed == "", 0).when(uneven, several).otherwise(single)
 
 
 def read_lines(docs: DataFrame) -> DataFrame:
