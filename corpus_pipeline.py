@@ -16,8 +16,8 @@ from tipoff.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language: null texts and those without letters."""
-    model = language.fit_languages(docs)
+    """Drop documents in no recognisable language: null texts and those without letters, labelled documents or not."""
+    model = language.fit_languages(docs) or language.any_language()
     rows = docs.select(F.struct("*").alias("row"), "text")
     return language.identify_languages(rows, model).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 

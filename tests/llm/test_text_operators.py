@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.odd_rows import ODD_TEXTS, documents
 from tipoff.llm import bpe, language, main_text, quality, sharding, token_counts
 from tipoff.llm.queries import tokenizer_path
@@ -58,6 +59,11 @@ def test_classifiers_take_odd_rows(spark):
     assert all(0 <= r.quality <= 1 for r in scored) and len(scored) == len(TEXTS)
 
 
+def test_documents_without_labels_stay_in_the_corpus(spark):
+    kept = corpus_pipeline.known_languages(spark, documents(spark, TEXTS), "").collect()
+    assert {r.doc_id for r in kept} == set(range(1, len(TEXTS) + 1)) - {1, 2, 3, 10}
+
+
 def test_main_text_of_a_page():
     page = "<nav><a>Menu</a></nav><article><h1>Title</h1><p>One &amp;\n two<p>Three</article><footer>End</footer>"
     nodes, stream = main_text.parse(page)

@@ -82,6 +82,11 @@ def fit_languages(
     return fit_kernel_ridge(found, [name for name, _ in learnt], landmarks, penalty)
 
 
+def any_language() -> LanguageModel:
+    """For want of labelled texts: every text with letters is in ``mul``."""
+    return LanguageModel(["mul"], np.zeros((BUCKETS, 1), dtype=np.float32))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``lang_pred`` and ``score`` (0 to 1); other columns pass through.
 
