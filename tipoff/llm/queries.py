@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm import bpe, contamination, language, line_runs, main_text, neighbours, quality, sharding, simhash, token_counts
+from tipoff.llm import bpe, contamination, language, line_runs, main_text, neighbours, packing, quality, sharding, simhash, token_counts, whitening
 from tipoff.session import new_folder
 from tipoff.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 SHARD_BYTES = 32 << 20
+SEQUENCE_TOKENS = 2048
+GRID_STEPS, GRID_SHIFT = 64, 1_000_000
 
 
 def tokenizer_path() -> str:
@@ -86,3 +88,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs, path = read_table(spark, folder, "documents"), new_folder(spark, "shards")
     sharding.write_shards(docs, path, SHARD_BYTES)
     return sharding.list_shards(sharding.read_shards(spark, path, docs.schema))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 leading components of the distinct ones, on a grid of 64 steps a unit.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.on_grid("embedding", GRID_STEPS, GRID_SHIFT).alias("vector"))
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document, or of its pieces, in training sequences of 2,048 tokens."""
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_json(), SEQUENCE_TOKENS)
+    return packed.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
