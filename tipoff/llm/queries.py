@@ -102,4 +102,4 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document, or of its pieces, in training sequences of 2,048 tokens."""
     packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_json(), SEQUENCE_TOKENS)
-    return packed.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
