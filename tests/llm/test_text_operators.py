@@ -24,6 +24,13 @@ def test_tokens_equal_the_library(spark, tmp_path):
         assert r.decoded == (TEXTS[r.doc_id - 1] or "")
 
 
+def test_counts_of_very_long_blank_runs(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id long, text string")
+    expected = len(Tokenizer.from_file(tokenizer_path()).encode(docs.first().text, add_special_tokens=False).ids)
+    assert token_counts.count_tokens(docs, tokenizer_path(), str(tmp_path / "cache")).first().n_tokens == expected
+    assert token_counts.count_tokens(docs.limit(0), tokenizer_path(), str(tmp_path / "cache")).count() == 0
+
+
 def test_shards_fit_their_limit(spark):
     copies = documents(spark, ["same text"]).select("doc_id", "text").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(40))))
     docs = documents(spark, ["x" * (i % 90) for i in range(300)] + [None, "y" * 500]).select("doc_id", "text").union(copies.select("doc_id", "text"))

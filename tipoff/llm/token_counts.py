@@ -7,6 +7,7 @@ import hashlib
 import json
 from collections.abc import Callable
 
+import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tipoff.llm.bpe import byte_characters
+from tipoff.llm.bpe import BytePairCodec, byte_characters
 from tipoff.llm.texts import map_texts
 from tipoff.session import path_exists
 
@@ -40,6 +41,24 @@ def ranked_encoding(spec: dict) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("ranked", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
 
 
+def text_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray] | None:
+    """A function from a text to its token ids as the ``tokenizers`` library gives them; None if the file isn't a rank table.
+
+    The rank table's word pattern gives up on about a million blanks in a row;
+    such a text is encoded by merge rounds instead.
+    """
+    ranked = ranked_encoding(json.loads(tokenizer_json))
+    merge_rounds = functools.cache(lambda: BytePairCodec(tokenizer_json))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return ranked.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return merge_rounds().encode([text])[0]
+
+    return encode if ranked else None
+
+
 @functools.lru_cache(maxsize=4)
 def token_counter(content: bytes, kind: str) -> Callable[[list[str]], list[int]]:
     """Counts the tokens of texts as the library for a tokenizer file gives them.
@@ -50,8 +69,8 @@ def token_counter(content: bytes, kind: str) -> Callable[[list[str]], list[int]]
     if kind == "model":
         pieces = SentencePieceProcessor(model_proto=content)
         return lambda texts: [len(x) for x in pieces.encode(texts, num_threads=1)]
-    if ranked := ranked_encoding(json.loads(content)):
-        return lambda texts: [len(ranked.encode_to_numpy(x, allowed_special="all")) for x in texts]
+    if encode := text_encoder(content.decode()):
+        return lambda texts: [len(encode(x)) for x in texts]
     tokenizer = Tokenizer.from_str(content.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
