@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tipoff import schema as S
 from tipoff.plans import gamelog, jobs
-from tipoff.sources import csv
+from tipoff.session import new_folder
+from tipoff.sources import csv, versions
 from tipoff.sources.tables import read_table
+from tipoff.sources.versions import read_version
 from tipoff.testing.compare import diff_rows
 
 from tests.conftest import data_dir
@@ -28,8 +30,8 @@ def test_ingest_then_clean_jobs_write_the_clean_log(spark, tmp_path):
     report = jobs.ingest_job(spark, read_table(spark, tables, "team_game_log"),
                              read_table(spark, tables, "season_catalog"), str(tmp_path / "raw"))
     assert report.count() > 0
-    summary, removed = jobs.clean_job(spark, spark.read.parquet(str(tmp_path / "raw")), str(tmp_path / "clean"))
-    written = spark.read.parquet(str(tmp_path / "clean")).select(*S.CLEAN_COLUMNS)
+    summary, removed = jobs.clean_job(spark, read_version(spark, str(tmp_path / "raw")), str(tmp_path / "clean"))
+    written = read_version(spark, str(tmp_path / "clean")).select(*S.CLEAN_COLUMNS)
     assert not diff_rows(_rows(written), _rows(gamelog.clean_log(spark, tables)))
     assert removed >= 0 and summary.count() == written.select("SEASON").distinct().count()
 
@@ -43,7 +45,7 @@ def test_season_totals_merge_is_idempotent_and_order_free(spark, tmp_path):
     jobs.merge_season_totals(spark, early, a)
     jobs.merge_season_totals(spark, early, a)
     jobs.merge_season_totals(spark, snaps, b)
-    assert not diff_rows(_rows(spark.read.parquet(a)), _rows(spark.read.parquet(b)))
+    assert not diff_rows(_rows(read_version(spark, a)), _rows(read_version(spark, b)))
 
 
 def test_clean_log_survives_a_csv_round_trip(spark, tmp_path):
@@ -94,10 +96,68 @@ def test_csv_extracts_are_ingested_in_file_order(spark, tmp_path):
         jobs.ingest_csv_job(spark, root, catalog, out)
     extract("2025-26", [("23", "other order")], names[::-1])
     jobs.ingest_csv_job(spark, root, catalog, out)
-    kept = spark.read.parquet(out).orderBy("GAME_ID").select("line_no", "GAME_ID", "TEAM_ID", "TEAM_NAME", "WL", "MATCHUP").collect()
+    kept = read_version(spark, out).orderBy("GAME_ID").select("line_no", "GAME_ID", "TEAM_ID", "TEAM_NAME", "WL", "MATCHUP").collect()
     assert [tuple(r) for r in kept] == [
         (1, "0000000021", "007", 'Été, "A"\nB', None, ""), (3, "0000000022", "007", " padded ", None, ""), (1, "0000000023", "007", "other order", None, "")]
     extract("2025-26", [("24", "no outcome column")], [c for c in names if c != "WL"] + ["WL_"])
     with pytest.raises(ValueError, match="WL"):
         jobs.ingest_csv_job(spark, root, catalog, out)
-    assert spark.read.parquet(out).count() == 3
+    assert read_version(spark, out).count() == 3
+
+
+def test_a_job_that_dies_while_writing_leaves_the_old_table(spark, tmp_path):
+    table = str(tmp_path / "table")
+    with pytest.raises(FileNotFoundError):
+        versions.read_version(spark, table)
+    versions.replace_table(spark.range(5), table)
+    fails = F.udf(lambda i: 1 // (i - 7), "long")
+    for write in (versions.replace_table, versions.append_rows):
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            write(spark.range(0, 10, 1, 4).select(fails("id").alias("id")), table)
+        assert sorted(r.id for r in versions.read_version(spark, table).collect()) == [0, 1, 2, 3, 4]
+    old = versions.read_version(spark, table)
+    versions.append_rows(spark.range(5, 7), table)
+    assert versions.read_version(spark, table).count() == 7 and old.count() == 5
+    versions.replace_table(spark.range(0), table)
+    assert versions.read_version(spark, table).count() == 0 and [v.version for v in versions.list_versions(spark, table)] == [1, 2, 3]
+
+
+def test_clean_job_publishes_nothing_that_breaks_a_rule(spark, tmp_path):
+    raw, out = gamelog.raw_log(spark, data_dir("sf0.001")), str(tmp_path / "clean")
+    jobs.clean_job(spark, raw, out)
+    twice = raw.unionByName(raw.withColumn("SEASON_TYPE", F.lit("Another type")))
+    with pytest.raises(ValueError, match="duplicate_key"):
+        jobs.clean_job(spark, twice, out)
+    assert len(versions.list_versions(spark, out)) == 1 and versions.read_version(spark, out).where("SEASON_TYPE = 'Another type'").isEmpty()
+
+
+def test_settling_the_ledger_again_changes_no_outcome(spark):
+    tables, ledger = data_dir("sf0.001"), new_folder(spark, "test-ledger")
+    versions.replace_table(read_table(spark, tables, "model_scores"), ledger)
+    first = gamelog.settle_score_ledger(spark, tables, ledger)
+    assert first.where("status = 'settled'").count() > 0
+    written = _rows(versions.read_version(spark, ledger))
+    second = gamelog.settle_score_ledger(spark, tables, ledger)
+    assert second.where("status = 'settled'").isEmpty() and not diff_rows(written, _rows(versions.read_version(spark, ledger)))
+    assert not diff_rows(written, _rows(first.drop("status")))
+
+
+def test_disputed_games_have_a_table_of_their_own(spark, tmp_path):
+    agreed, disputed = jobs.results_job(gamelog.clean_log(spark, data_dir("sf0.001")), str(tmp_path / "results"), str(tmp_path / "disputed"))
+    assert {r.status for r in versions.read_version(spark, str(tmp_path / "results")).collect()} == {"ok"}
+    assert versions.read_version(spark, str(tmp_path / "disputed")).where("status = 'ok'").isEmpty() and disputed.count() > 0
+
+
+def test_team_directory_keeps_teams_that_are_gone(spark, tmp_path):
+    clean, teams, table = gamelog.clean_log(spark, data_dir("sf0.001")), read_table(spark, data_dir("sf0.001"), "teams"), str(tmp_path / "teams")
+    every = _rows(jobs.merge_team_directory(spark, clean, teams, table))
+    jobs.merge_team_directory(spark, clean.where("TEAM_ID % 2 = 0"), teams, table)
+    assert not diff_rows(every, _rows(versions.read_version(spark, table)))
+
+
+def test_quarantined_rows_keep_all_their_columns(spark, tmp_path):
+    raw = gamelog.raw_log(spark, data_dir("odd"))
+    jobs.quarantine_job(raw, str(tmp_path / "set-aside"))
+    aside = versions.read_version(spark, str(tmp_path / "set-aside"))
+    assert aside.columns == [*S.RAW_COLUMNS, "reason"]
+    assert aside.count() + gamelog.clean_log(spark, data_dir("odd")).count() == raw.count()

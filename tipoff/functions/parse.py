@@ -19,7 +19,7 @@ _INTEGER_TEXT = r"^\s*[+-]?[0-9]+(\.0+)?\s*$"
 # "NaN", "inf" or type suffixes such as "1d", which a plain cast would accept.
 _NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # An ISO date, alone or as the date part of an ISO timestamp.
-_ISO_DATE_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+_ISO_DATE_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 # Three capitals after the home marker "vs." or the away marker "@" and white space.
 _OPPONENT_PATTERN = r"(?:vs\.|@)\s+([A-Z]{3})"
 
@@ -62,6 +62,11 @@ def parse_game_date(c) -> Column:
     return F.when(s.rlike(_ISO_DATE_TEXT), F.try_to_date(day, "yyyy-MM-dd"))
 
 
+def utc_day(c) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_col(c)) / 86400).cast("int"))
+
+
 def encode_outcome(c) -> Column:
     """1 for exactly ``W``, 0 for exactly ``L``, NULL for anything else."""
     wl = as_col(c)

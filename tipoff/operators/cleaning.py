@@ -115,14 +115,22 @@ def number_games(df: DataFrame, group=S.TEAM_SEASON, day="GAME_DATE", tiebreak=(
     )
 
 
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """Parsed rows that have every required value."""
+    return parse_raw(raw).dropna(subset=S.CLEAN_NOT_NULL)
+
+
+def keep_first_valid(valid: DataFrame) -> DataFrame:
+    """The first arrival of every parsed key."""
+    return keep_first(valid, S.DEDUP_KEY, S.ARRIVAL_ORDER)
+
+
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Parsed, filtered and first-arrival deduplicated rows, before numbering.
 
     The landing columns are kept so that callers can audit arrivals.
     """
-    parsed = parse_raw(raw)
-    valid = parsed.dropna(subset=S.CLEAN_NOT_NULL)
-    return keep_first(valid, S.DEDUP_KEY, S.ARRIVAL_ORDER)
+    return keep_first_valid(valid_rows(raw))
 
 
 def finish_clean(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipoff import schema as S
 from tipoff.operators import cleaning, history, matchups, results
+from tipoff.plans import jobs
 from tipoff.session import materialize, new_folder
-from tipoff.sources import csv
+from tipoff.sources import csv, versions
 from tipoff.sources.tables import read_table
 
 
@@ -57,7 +58,8 @@ def clean_game_logs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.quarantine_rejected_rows(raw_log(spark, tables)).select("source_file", "line_no", "reason")
+    """Set aside the raw rows that cleaning drops, whole and with the reason, in a table of their own."""
+    return jobs.quarantine_job(raw_log(spark, tables), new_folder(spark, "quarantine")).select("source_file", "line_no", "reason")
 
 
 def own_history_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,8 +99,9 @@ def export_clean_csv(spark: SparkSession, tables: str, out: str | None = None) -
 
 
 def game_results(spark: SparkSession, tables: str) -> DataFrame:
-    """One result per game, with the games whose sides disagree marked."""
-    return results.game_results(clean_log(spark, tables))
+    """Write one result per game, and the games whose sides disagree to a second table; return both."""
+    agreed, disputed = jobs.results_job(clean_log(spark, tables), new_folder(spark, "results"), new_folder(spark, "disputed"))
+    return agreed.union(disputed)
 
 
 def team_schedule_density(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,6 +109,9 @@ def team_schedule_density(spark: SparkSession, tables: str) -> DataFrame:
     return results.schedule_density(clean_log(spark, tables))
 
 
-def settle_score_ledger(spark: SparkSession, tables: str) -> DataFrame:
-    """The ledger of win probabilities with missing outcomes filled in from the clean log."""
-    return results.settle_scores(read_table(spark, tables, "model_scores"), clean_log(spark, tables))
+def settle_score_ledger(spark: SparkSession, tables: str, ledger: str | None = None) -> DataFrame:
+    """Fill in missing outcomes of the ledger from the clean log; without ``ledger``, a new one begins as the ``model_scores`` table."""
+    if ledger is None:
+        ledger = new_folder(spark, "ledger")
+        versions.replace_table(read_table(spark, tables, "model_scores"), ledger)
+    return jobs.settle_ledger(spark, clean_log(spark, tables), ledger)

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import calibration, correlation, evaluation, profiling, quality, ratings, totals
+from tipoff.plans import jobs
 from tipoff.plans.gamelog import clean_log, landed_log, season_catalog
 from tipoff.session import materialize, new_folder
 from tipoff.sources.tables import read_table
@@ -104,7 +105,8 @@ def team_name_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def team_directory(spark: SparkSession, tables: str) -> DataFrame:
-    return profiling.team_directory(clean_log(spark, tables), read_table(spark, tables, "teams"))
+    """Merge the teams of the clean log into a team dimension, and return it."""
+    return jobs.merge_team_directory(spark, clean_log(spark, tables), read_table(spark, tables, "teams"), new_folder(spark, "teams"))
 
 
 def team_form_as_of(spark: SparkSession, tables: str, season: str = "2025-26",
@@ -119,7 +121,8 @@ def season_totals_from_logs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_season_totals(spark: SparkSession, tables: str) -> DataFrame:
-    return current_totals(spark, tables)
+    """Merge all snapshots into a table of current totals, and return it."""
+    return jobs.merge_season_totals(spark, read_table(spark, tables, "team_season_totals"), new_folder(spark, "totals"))
 
 
 def totals_reconciliation(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tipoff.functions.parse import parse_game_date
+from tipoff.functions.parse import parse_game_date, utc_day
 
 LATE_AFTER_DAYS = 7
 
@@ -25,7 +25,7 @@ def late_arrival_counts(lines: DataFrame, late_after: int = LATE_AFTER_DAYS) ->
     Works on a batch or a streaming DataFrame; lines whose game date does not
     parse are skipped, repeats count every time.
     """
-    delay = F.datediff(F.to_date(F.col("landed_at")), parse_game_date("GAME_DATE"))
+    delay = F.datediff(utc_day("landed_at"), parse_game_date("GAME_DATE"))
     dated = lines.select("SEASON", "SEASON_TYPE", delay.alias("delay")).where(F.col("delay").isNotNull())
     return dated.groupBy("SEASON", "SEASON_TYPE").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("delay") > late_after).alias("late_lines"),
