@@ -161,3 +161,27 @@ def test_quarantined_rows_keep_all_their_columns(spark, tmp_path):
     aside = versions.read_version(spark, str(tmp_path / "set-aside"))
     assert aside.columns == [*S.RAW_COLUMNS, "reason"]
     assert aside.count() + gamelog.clean_log(spark, data_dir("odd")).count() == raw.count()
+
+
+def test_malformed_records_are_set_aside_with_their_place(spark, tmp_path):
+    from tipoff.sources.landed import csv_extract_path
+
+    root, out, aside = (str(tmp_path / x) for x in ("extracts", "raw", "malformed"))
+    catalog = spark.createDataFrame([("2024-25", "Playoffs", True)], "SEASON string, SEASON_TYPE string, requested boolean")
+    # Made-up records in two files; the second and the fifth are malformed.
+    names = S.REQUIRED_RAW_COLUMNS + [c for c in S.RAW_COLUMNS if c not in (*S.REQUIRED_RAW_COLUMNS, *S.LANDING_COLUMNS)]
+    record = lambda game, n=len(names): ",".join(["2024-25", "Playoffs", game, '"a ""b"",\nc"', *["1"] * (n - 4)])
+    folder = tmp_path / "extracts" / csv_extract_path("", "2024-25", "Playoffs").lstrip("/")
+    folder.mkdir(parents=True)
+    header = ",".join(names)
+    for file, records in (("part-0", [record("1"), record("2", len(names) + 2), record("3")]), ("part-1", [record("4"), record("5", 4)])):
+        (folder / f"{file}.csv").write_text("\n".join([header, *records]) + "\n")
+    with pytest.raises(ValueError, match=f"record 2 .* {len(names) + 2} fields"):
+        jobs.ingest_csv_job(spark, root, catalog, out)
+    assert not versions.list_versions(spark, out)
+    jobs.ingest_csv_job(spark, root, catalog, out, aside)
+    found = read_version(spark, aside).orderBy("record_no").collect()
+    assert [(r.record_no, r.fields_found, r.reason) for r in found] == [(2, len(names) + 2, "too_many"), (5, 4, "too_few")]
+    assert found[0].text == record("2", len(names) + 2)
+    kept = read_version(spark, out).orderBy("line_no").collect()
+    assert [(r.line_no, r.GAME_ID) for r in kept] == [(1, "0000000001"), (3, "0000000003"), (4, "0000000004")]

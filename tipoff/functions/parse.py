@@ -62,11 +62,6 @@ def parse_game_date(c) -> Column:
     return F.when(s.rlike(_ISO_DATE_TEXT), F.try_to_date(day, "yyyy-MM-dd"))
 
 
-def utc_day(c) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(as_col(c)) / 86400).cast("int"))
-
-
 def encode_outcome(c) -> Column:
     """1 for exactly ``W``, 0 for exactly ``L``, NULL for anything else."""
     wl = as_col(c)
