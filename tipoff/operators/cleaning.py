@@ -95,18 +95,19 @@ def parse_raw(raw: DataFrame) -> DataFrame:
 
 
 def number_games(df: DataFrame, group=S.TEAM_SEASON, day="GAME_DATE", tiebreak=("GAME_ID", "SEASON_TYPE"),
-                 out="TEAM_GAME_NUMBER") -> DataFrame:
+                 out="TEAM_GAME_NUMBER", per_day: DataFrame | None = None) -> DataFrame:
     """1-based position of each row within ``group`` ordered by ``day`` then ``tiebreak``.
 
     Rows per (group, day) are counted with a partial aggregation, the per-day
     counts are prefix-summed (a group has at most one row per calendar day in
     that small table), and each row is numbered within its own day.  A hot
-    team-season is thus spread over as many tasks as it has days.
+    team-season is thus spread over as many tasks as it has days.  ``per_day`` may
+    give these counts, as ``games``, if they are known.
     """
     keys = [*group, day]
-    per_day = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_day_rows"))
+    per_day = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("games")) if per_day is None else per_day
     before = Window.partitionBy(*group).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(*keys, F.coalesce(F.sum("_day_rows").over(before), F.lit(0)).alias("_offset"))
+    offsets = per_day.select(*keys, F.coalesce(F.sum("games").over(before), F.lit(0)).alias("_offset"))
     in_day = Window.partitionBy(*keys).orderBy(*tiebreak)
     return (
         df.join(offsets, keys, "left")
@@ -133,9 +134,9 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     return keep_first_valid(valid_rows(raw))
 
 
-def finish_clean(rows: DataFrame) -> DataFrame:
+def finish_clean(rows: DataFrame, per_day: DataFrame | None = None) -> DataFrame:
     """Number the rows of ``clean_rows`` and give them the clean log's columns and types."""
-    numbered = number_games(rows)
+    numbered = number_games(rows, per_day=per_day)
     return numbered.select(*[F.col(c).cast(t).alias(c) for c, t in S.CLEAN_TYPES])
 
 

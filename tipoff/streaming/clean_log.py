@@ -1,24 +1,20 @@
 """Keep the clean game log and live standings up to date as extract files land.
 
-Landed lines are read with Structured Streaming from a folder of Parquet files.
-Each micro-batch is handled by ``foreachBatch`` in three idempotent steps:
-
-1. The batch's lines of requested seasons are appended to a line store
-   partitioned by (SEASON, team bucket, batch id).  Writing the batch's own
-   partitions with dynamic overwrite makes a replayed batch a no-op.
-2. For every (SEASON, team bucket) the batch touched, the clean log is rebuilt
-   from all stored lines of that partition with the batch jobs (first arrival
-   per key, parsing, filtering, numbering) and written over that partition
-   only.  Every key of the ingest and cleaning steps and every team-season lies
-   inside one partition, so the rebuilt partition equals the batch result:
-   a late line renumbers its team-season and a correction never displaces an
-   earlier arrival.
-3. The standings of the touched partitions are recomputed from the rebuilt
-   rows and written over the same partitions of the standings table.
-
-Progress lives in the stream's checkpoint, so a restart resumes after the last
-committed batch; the work per batch grows with the partitions it touches, not
-with the whole log.
+Landed lines are read with Structured Streaming from a folder of Parquet files, in
+the order in which they landed.  A line that arrived earlier always wins over a
+later one with its key, so a batch only adds to what is stored:
+
+1. Lines whose key was seen in an earlier batch are dropped.  Only the stored
+   keys of the seasons and teams in the batch are read for that, not the rows.
+2. The rest is parsed, filtered and deduplicated as in the batch jobs, and added
+   to the clean rows.
+3. New games are counted for each team and day.  Game numbers are sums of these
+   counts, so a late line costs one row and one count, though it moves all later
+   games of its team.  Standings are summed from the same counts.
+
+Everything that a batch writes lies in partitions of its own, which a replay
+writes again with the same content.  Progress lives in the stream's checkpoint,
+so a restart resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -32,10 +28,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tipoff import schema as S
 from tipoff.functions.parse import parse_integer_id
 from tipoff.functions.util import ratio
-from tipoff.operators.cleaning import clean_game_logs, ingest_game_logs, missing_columns, requested_lines
+from tipoff.operators.cleaning import finish_clean, ingest_game_logs, keep_first_valid, missing_columns, valid_rows
+from tipoff.session import materialize, path_exists
 
-BUCKET = "_bucket"
+BUCKET, BATCH = "_bucket", "_batch"
+PARTITIONS = ["SEASON", BUCKET, BATCH]
 DEFAULT_BUCKETS = 16
+KEYS = "SEASON_TYPE string, GAME_ID string, TEAM_ID string, SEASON string, _bucket int, _batch long"
+ROWS = ", ".join(f"{c} {t}" for c, t in S.CLEAN_TYPES if c != "TEAM_GAME_NUMBER") + ", _bucket int, _batch long"
+DAYS = "TEAM_ID bigint, GAME_DATE date, games long, wins long, losses long, SEASON string, _bucket int, _batch long"
 
 
 def team_bucket(team_id: F.Column, buckets: int) -> F.Column:
@@ -44,8 +45,7 @@ def team_bucket(team_id: F.Column, buckets: int) -> F.Column:
 
 def _paths(state_dir: str) -> dict[str, str]:
     base = state_dir.rstrip("/")
-    return {"lines": f"{base}/lines", "clean": f"{base}/clean", "standings": f"{base}/standings",
-            "checkpoint": f"{base}/checkpoint"}
+    return {name: f"{base}/{name}" for name in ("keys", "rows", "days", "standings", "checkpoint")}
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -53,15 +53,15 @@ def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> No
      .partitionBy(*partitions).parquet(path))
 
 
-def _touched_filter(touched: list[tuple[str, int]]) -> F.Column:
-    return reduce(lambda a, b: a | b, [(F.col("SEASON") == s) & (F.col(BUCKET) == b) for s, b in touched])
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What earlier batches have written; nothing before the first one."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def standings_from_clean(clean: DataFrame) -> DataFrame:
-    """Win-loss standings per (SEASON, TEAM_ID) from clean rows."""
-    return clean.groupBy("SEASON", "TEAM_ID").agg(
-        F.count(F.lit(1)).alias("games"), F.count_if(F.col("WIN") == 1).alias("wins"),
-        F.count_if(F.col("WIN") == 0).alias("losses"), F.max("GAME_DATE").alias("last_game"),
+def standings_from_days(days: DataFrame) -> DataFrame:
+    """Win-loss standings per (SEASON, TEAM_ID) from the counts of each day."""
+    return days.groupBy("SEASON", "TEAM_ID").agg(
+        *[F.sum(c).alias(c) for c in ("games", "wins", "losses")], F.max("GAME_DATE").alias("last_game"),
     ).select("SEASON", "TEAM_ID", "games", "wins", "losses", ratio("wins", "games").alias("win_pct"),
              "last_game")
 
@@ -74,21 +74,25 @@ def _process_batch(catalog: DataFrame, state_dir: str, buckets: int):
         if absent:
             raise ValueError(f"landed lines lack required columns: {', '.join(absent)}")
         spark = batch.sparkSession
-        lines = requested_lines(batch, catalog).withColumns({
-            BUCKET: team_bucket(parse_integer_id("TEAM_ID"), buckets), "_batch": F.lit(batch_id)})
-        _overwrite_partitions(lines, paths["lines"], ["SEASON", BUCKET, "_batch"])
-        touched = [(r["SEASON"], r[BUCKET]) for r in
-                   spark.read.schema(lines.schema).parquet(paths["lines"]).where(F.col("_batch") == batch_id)
-                   .where(F.col(BUCKET).isNotNull()).select("SEASON", BUCKET).distinct().collect()]
+        own = {BUCKET: team_bucket(parse_integer_id("TEAM_ID"), buckets), BATCH: F.lit(batch_id).cast("long")}
+        # Lines without a team id never get into the clean log, so their keys need not be known.
+        first = materialize(ingest_game_logs(batch, catalog).withColumns(own).where(F.col(BUCKET).isNotNull()))
+        touched = first.select("SEASON", BUCKET).distinct().collect()
         if not touched:
             return
-        stored = spark.read.schema(lines.schema).parquet(paths["lines"]).where(_touched_filter(touched))
-        clean = clean_game_logs(ingest_game_logs(stored.select(*S.RAW_COLUMNS), catalog))
-        clean = clean.withColumn(BUCKET, team_bucket(F.col("TEAM_ID"), buckets))
-        _overwrite_partitions(clean, paths["clean"], ["SEASON", BUCKET])
-        rebuilt = spark.read.schema(clean.schema).parquet(paths["clean"]).where(_touched_filter(touched))
-        _overwrite_partitions(standings_from_clean(rebuilt).withColumn(
-            BUCKET, team_bucket(F.col("TEAM_ID"), buckets)), paths["standings"], ["SEASON", BUCKET])
+        here = reduce(lambda a, b: a | b, [(F.col("SEASON") == s) & (F.col(BUCKET) == b) for s, b in touched])
+        before = here & (F.col(BATCH) < batch_id)
+
+        new = first.join(_stored(spark, paths["keys"], KEYS).where(before), [*S.DEDUP_KEY], "left_anti")
+        kept = keep_first_valid(valid_rows(new)).join(_stored(spark, paths["rows"], ROWS).where(before), [*S.DEDUP_KEY], "left_anti")
+        rows = materialize(kept.select(*[F.col(c).cast(t).alias(c) for c, t in S.CLEAN_TYPES if c != "TEAM_GAME_NUMBER"], BUCKET, BATCH))
+        days = rows.groupBy(*PARTITIONS, "TEAM_ID", "GAME_DATE").agg(
+            F.count("*").alias("games"), F.count_if(F.col("WIN") == 1).alias("wins"), F.count_if(F.col("WIN") == 0).alias("losses"))
+        _overwrite_partitions(new.select(*S.DEDUP_KEY, BUCKET, BATCH), paths["keys"], PARTITIONS)
+        _overwrite_partitions(rows, paths["rows"], PARTITIONS)
+        _overwrite_partitions(days, paths["days"], PARTITIONS)
+        totals = standings_from_days(_stored(spark, paths["days"], DAYS).where(here))
+        _overwrite_partitions(totals.withColumn(BUCKET, team_bucket(F.col("TEAM_ID"), buckets)), paths["standings"], ["SEASON", BUCKET])
 
     return handle
 
@@ -111,8 +115,10 @@ def start_clean_log_stream(spark: SparkSession, landing_dir: str, catalog: DataF
 
 
 def clean_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained clean log, in the clean log's column order."""
-    return spark.read.parquet(_paths(state_dir)["clean"]).select(*S.CLEAN_COLUMNS)
+    """The maintained clean log; game numbers come from the stored counts of each day."""
+    paths = _paths(state_dir)
+    days = _stored(spark, paths["days"], DAYS).groupBy("SEASON", "TEAM_ID", "GAME_DATE").agg(F.sum("games").alias("games"))
+    return finish_clean(_stored(spark, paths["rows"], ROWS), days)
 
 
 def standings_table(spark: SparkSession, state_dir: str) -> DataFrame:
