@@ -60,19 +60,15 @@ def pair_correlation(current: DataFrame, target: str = "W_PCT", measures=S.WIN_P
 def correlation_matrix(current: DataFrame, measures=S.TOTAL_MEASURES) -> DataFrame:
     """Per season, every ordered pair of measures (diagonal included) with n and r.
 
-    The measures are unpivoted to (season, team, measure, value) and joined with
-    themselves on the team-season to form the pairs, which keeps every
-    expression small however many measures there are.  Each unordered pair is
-    aggregated once and mirrored, since r(a, b) = r(b, a).
+    Each team-season gives its pairs from one array of values, and a season's
+    moments of a pair merge from partial ones, so there is one pass and no join.
+    Each unordered pair is aggregated once and mirrored, since r(a, b) = r(b, a).
     """
     ms = list(measures)
-    order = {m: i for i, m in enumerate(ms)}
-    cells = F.explode(F.array(*[F.struct(F.lit(m).alias("m"), F.lit(order[m]).alias("i"),
-                                         F.col(m).cast("double").alias("v")) for m in ms]))
-    long = current.select("SEASON", "TEAM_ID", cells.alias("c")).select("SEASON", "TEAM_ID", "c.*")
-    a = long.select("SEASON", "TEAM_ID", F.col("m").alias("col_a"), F.col("i").alias("_ia"), F.col("v").alias("x"))
-    b = long.select("SEASON", "TEAM_ID", F.col("m").alias("col_b"), F.col("i").alias("_ib"), F.col("v").alias("y"))
-    pairs = a.join(b, ["SEASON", "TEAM_ID"]).where(F.col("_ia") <= F.col("_ib"))
+    values = current.select("SEASON", F.array(*[F.col(m).cast("double") for m in ms]).alias("v"))
+    half = F.expr(f"flatten(transform(sequence(0, {len(ms) - 1}), i -> transform(sequence(i, {len(ms) - 1}), j -> struct(i, j, v[i] AS x, v[j] AS y))))")
+    names = F.array(*[F.lit(m) for m in ms])
+    pairs = values.select("SEASON", F.explode(half).alias("p")).select("SEASON", names[F.col("p.i")].alias("col_a"), names[F.col("p.j")].alias("col_b"), "p.x", "p.y")
     n, r = pearson(F.col("x"), F.col("y"))
     half = pairs.groupBy("SEASON", "col_a", "col_b").agg(n.cast("bigint").alias("n"), r.alias("r"))
     mirror = half.where(F.col("col_a") != F.col("col_b")).select(

@@ -8,6 +8,7 @@ training set is cached once and shared by every learner.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -23,6 +24,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tipoff import schema as S
 from tipoff.operators import evaluation
@@ -149,8 +151,14 @@ CLASSIFIERS = [
 ]
 
 
+def fit_side_by_side(train: DataFrame, learners: list) -> list[Fitted]:
+    """The model of each learner, fitted at the same time: most of a fit is short jobs that leave cores idle."""
+    with ThreadPoolExecutor(max(1, len(learners))) as threads:
+        return list(threads.map(inheritable_thread_target(train.sparkSession)(lambda fit: fit(train)), learners))
+
+
 def fit_all(train: DataFrame) -> list[Fitted]:
-    return [fit(train) for _, fit in CLASSIFIERS]
+    return fit_side_by_side(train, [fit for _, fit in CLASSIFIERS])
 
 
 # How saved models are read back, by the class that each classifier fits.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff import schema as S
-from tipoff.operators import cleaning, history, matchups, results
+from tipoff.operators import cleaning, history, matchups, quality, results, summaries
 from tipoff.plans import jobs
 from tipoff.session import materialize, new_folder
 from tipoff.sources import csv, versions
@@ -115,3 +115,19 @@ def settle_score_ledger(spark: SparkSession, tables: str, ledger: str | None = N
         ledger = new_folder(spark, "ledger")
         versions.replace_table(read_table(spark, tables, "model_scores"), ledger)
     return jobs.settle_ledger(spark, clean_log(spark, tables), ledger)
+
+
+def sorted_game_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the clean log in one order and number its rows: positions 1 to 5 are its preview."""
+    rows = jobs.sort_job(clean_log(spark, tables), new_folder(spark, "sorted"))
+    return rows.select("position", "SEASON", "GAME_DATE", "GAME_ID", "TEAM_ID", "TEAM_NAME")
+
+
+def season_span_quartiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Save a summary of each season, and answer every span of seasons from the summaries."""
+    return summaries.span_quartiles(jobs.summarize_job(spark, clean_log(spark, tables), new_folder(spark, "summaries")))
+
+
+def extract_type_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Columns whose values have different types in different extracts."""
+    return quality.extract_type_drift(landed_log(spark, tables))

@@ -564,3 +564,26 @@ SELECT s.SEASON, s.GAME_ID, s.GAME_DATE, h.TEAM_ID AS HOME_TEAM_ID, a.TEAM_ID AS
     h.WIN AS HOME_WIN, s.status
 FROM s LEFT JOIN clean_log h ON s.clear AND h.SEASON = s.SEASON AND h.GAME_ID = s.GAME_ID AND h.HOME_GAME = 1
 LEFT JOIN clean_log a ON s.clear AND a.SEASON = s.SEASON AND a.GAME_ID = s.GAME_ID AND a.HOME_GAME = 0"""
+
+SQL["sorted_game_log"] = f"""WITH {CLEAN_LOG_CTE}
+SELECT row_number() OVER (ORDER BY GAME_DATE, GAME_ID, TEAM_ID, SEASON) AS position, SEASON, GAME_DATE, GAME_ID, TEAM_ID, TEAM_NAME FROM clean_log"""
+
+SQL["extract_type_drift"] = r"""
+WITH texts AS (
+  UNPIVOT (SELECT * EXCLUDE (line_no, landed_at) FROM team_game_log) ON COLUMNS(* EXCLUDE source_file) INTO NAME column_name VALUE value
+), typed AS (
+  SELECT source_file, column_name, CASE
+    WHEN regexp_full_match(value, '-?(0|[1-9][0-9]*)') AND TRY_CAST(value AS BIGINT) IS NOT NULL THEN 'bigint'
+    WHEN regexp_full_match(value, '-?(0|[1-9][0-9]*)\.[0-9]+') THEN 'double'
+    WHEN regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(value AS DATE) IS NOT NULL THEN 'date'
+    ELSE 'string' END AS type
+  FROM texts WHERE value NOT IN ('', 'NaN', 'NA', 'N/A')
+), extracts AS (
+  SELECT source_file, column_name, CASE WHEN count(DISTINCT type) = 1 THEN min(type)
+    WHEN bool_and(type IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS type
+  FROM typed GROUP BY ALL
+)
+SELECT column_name, CASE WHEN bool_and(type IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS common_type,
+  count(*) FILTER (type = 'bigint') AS bigint_extracts, count(*) FILTER (type = 'double') AS double_extracts,
+  count(*) FILTER (type = 'date') AS date_extracts, count(*) FILTER (type = 'string') AS string_extracts
+FROM extracts GROUP BY column_name HAVING count(DISTINCT type) > 1"""
