@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tipoff.llm import bpe, contamination, language, line_runs, simhash
 from tipoff.llm.queries import tokenizer_json
-from tipoff.session import new_folder
+from tipoff.session import materialize, new_folder
+from tipoff.sources import versions
 from tipoff.sources.tables import read_table
 
 
@@ -28,15 +29,20 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the first row of each near-duplicate group; rows are numbered, since ids may be null or repeated."""
+    rows = materialize(docs.select(F.struct("*").alias("document"), "text", F.monotonically_increasing_id().alias("number")))
+    groups = simhash.near_duplicate_groups(rows, key="number")
+    return rows.join(groups.where("number = component_id").select("number"), "number", "left_semi").select("document.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold too much benchmark text."""
-    found = contamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold too much benchmark text.
+
+    A document is known by a hash of its id and text, since ids may be null or repeated.
+    """
+    rows = docs.select(F.struct("*").alias("document"), "text", F.xxhash64("doc_id", "text").alias("content"))
+    found = contamination.find_contamination(rows, read_table(spark, folder, "benchmark"), key="content")
+    return rows.join(found.where("contaminated").select("content"), "content", "left_anti").select("document.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,10 +59,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder`` and return the encoded corpus."""
-    docs, base = read_table(spark, folder, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``folder`` and return the encoded corpus.
+
+    Each stage publishes a table of its own under ``out`` (or a new folder), so a
+    run that finds finished stages there goes on after them.
+    """
+    docs, base = read_table(spark, folder, "documents"), out or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{base}/{name}")
-        docs = spark.read.parquet(f"{base}/{name}")
+        if not versions.list_versions(spark, f"{base}/{name}"):
+            versions.replace_table(stage(spark, docs, folder), f"{base}/{name}")
+        docs = versions.read_version(spark, f"{base}/{name}")
     return docs
