@@ -5,6 +5,7 @@ import corpus_pipeline
 from tests.llm.odd_rows import ODD_TEXTS, documents
 from tipoff.llm import bpe, language, main_text, quality, sharding, token_counts
 from tipoff.llm.queries import tokenizer_path
+from tipoff.sources.versions import list_versions
 
 TEXTS = [*ODD_TEXTS, "It's <|endoftext|>  we'll\n\n see  ", "'re\n've !'s"]
 
@@ -56,6 +57,21 @@ def test_written_shards_hold_every_row(spark, tmp_path):
         assert len(written.inputFiles()) == len({r.shard for r in listed})
 
 
+def test_pipeline_keeps_documents_without_an_id_and_can_resume(spark, tmp_path):
+    # Made-up documents: ids are null or repeated, and some texts are near copies or hold the benchmark item.
+    words = [f"word{i} other{i * 7 % 31} more{i * 5 % 17}" for i in range(40)]
+    unique, second, item = " ".join(words), " ".join(words[::-1]).upper(), " ".join(f"asked{chr(97 + i)}" for i in range(20))
+    rows = [(None, unique), (7, second), (7, second), (None, item), (8, item + " then"), (9, None), (9, "...")]
+    spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string")).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    out = str(tmp_path / "out")
+    library = Tokenizer.from_file(tokenizer_path())
+    kept = [(r.doc_id, r.n_tokens) for r in corpus_pipeline.run(spark, str(tmp_path), out).collect()]
+    assert sorted(kept, key=str) == [(7, len(library.encode(second).ids)), (None, len(library.encode(unique).ids))]
+    corpus_pipeline.run(spark, str(tmp_path), out)
+    assert [len(list_versions(spark, f"{out}/{name}")) for name, _ in corpus_pipeline.STAGES] == [1] * 5
+
+
 def test_classifiers_take_odd_rows(spark):
     docs = documents(spark, TEXTS)
     labelled = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b"))
