@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipoff.llm.bpe import BytePairCodec, rows_of_ids
-from tipoff.llm.texts import row_positions, row_starts, text_slices
+from tipoff.llm.texts import row_positions, text_slices
+from tipoff.llm.token_counts import text_encoder
 from tipoff.session import materialize
 
-END_ID = 0
+END = np.zeros(1, dtype="<u4")  # the end id
 SLOT_COLUMNS = "length long, first_rank long, last_rank long, first_sequence long, in_sequence long, first_offset long"
 
 
@@ -80,21 +81,23 @@ def encode_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, key: str,
                            T.StructField("token_ids", T.BinaryType()), T.StructField("task", T.IntegerType()), T.StructField("task_rank", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, task = BytePairCodec(source.value), TaskContext.get().partitionId()
+        encode, task = text_encoder(source.value), TaskContext.get().partitionId()
+        if encode is None:
+            codec = BytePairCodec(source.value)
+            encode = lambda t: codec.encode([t])[0]
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             for begin, stop in text_slices(batch.column(1), 4 << 20):
                 part = batch.slice(begin, stop - begin)
-                ids, counts = codec.encode([t or "" for t in part.column(1).to_pylist()])
-                ids = np.insert(ids, row_starts(counts)[1:], END_ID)
-                document, piece, start, length = cut_pieces(counts + 1, capacity)
+                ids = [x for t in part.column(1).to_pylist() for x in (encode(t or ""), END)]
+                document, piece, start, length = cut_pieces(np.array([len(x) + 1 for x in ids[::2]]), capacity)
                 order, many = np.argsort(length, kind="stable"), np.bincount(length, minlength=capacity + 1)
                 rank = np.empty(len(length), dtype=np.int64)
                 rank[order] = row_positions(seen, many)
                 seen += many
                 yield pa.RecordBatch.from_arrays([
                     part.column(0).take(pa.array(document)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                    pa.array(rows_of_ids(ids, length), pa.binary()), pa.array(np.full(len(length), task, dtype=np.int32)), pa.array(rank)], names=schema.names)
+                    pa.array(rows_of_ids(np.concatenate(ids), length), pa.binary()), pa.array(np.full(len(length), task, dtype=np.int32)), pa.array(rank)], names=schema.names)
 
     return docs.select(key, text).mapInArrow(run, schema)
 
