@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tipoff.llm import bpe, contamination, language, line_runs, simhash
 from tipoff.llm.queries import tokenizer_json
-from tipoff.session import materialize, new_folder
+from tipoff.session import new_folder
 from tipoff.sources import versions
 from tipoff.sources.tables import read_table
 
@@ -29,10 +29,15 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first row of each near-duplicate group; rows are numbered, since ids may be null or repeated."""
-    rows = materialize(docs.select(F.struct("*").alias("document"), "text", F.monotonically_increasing_id().alias("number")))
-    groups = simhash.near_duplicate_groups(rows, key="number")
-    return rows.join(groups.where("number = component_id").select("number"), "number", "left_semi").select("document.*")
+    """Keep one row of each near-duplicate group.
+
+    ``docs`` comes from Parquet files, and a row is known by its place there,
+    since ids may be null or repeated.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    rows = docs.select(F.struct("*").alias("document"), "text", place.alias("place"))
+    groups = simhash.near_duplicate_groups(rows, key="place")
+    return rows.join(groups.where("place = component_id").select("place"), "place", "left_semi").select("document.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
