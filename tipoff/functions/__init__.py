@@ -1,19 +1 @@
 """Column expressions: text parsing and small numeric helpers."""
-
-from tipoff.functions.parse import (
-    encode_outcome,
-    home_flag,
-    normalize_game_id,
-    opponent_abbreviation,
-    parse_game_date,
-    parse_integer_id,
-    parse_measure,
-    strip_whitespace,
-)
-from tipoff.functions.util import as_col, nan_to_null, ratio, ratio_or_zero, round_half_up
-
-__all__ = [
-    "as_col", "encode_outcome", "home_flag", "nan_to_null", "normalize_game_id", "opponent_abbreviation",
-    "parse_game_date", "parse_integer_id", "parse_measure", "ratio", "ratio_or_zero", "round_half_up",
-    "strip_whitespace",
-]

@@ -24,10 +24,3 @@ def ratio_or_zero(numerator, denominator) -> Column:
 def round_half_up(c, places: int) -> Column:
     """Round half away from zero through decimal arithmetic, so 0.4745 gives 0.475."""
     return F.round(as_col(c).cast("decimal(38,18)"), places).cast("double")
-
-
-def nan_to_null(c) -> Column:
-    """Turn NaN into NULL, so it neither poisons means nor sorts above numbers."""
-    x = as_col(c)
-    return F.when(~F.isnan(x), x)
-

@@ -1,6 +1 @@
-"""Readers and writers at the edges of the jobs: Parquet tables, landed CSV extracts
-and headed CSV output."""
-
-from tipoff.sources.tables import read_table, table_path
-
-__all__ = ["read_table", "table_path"]
+"""Readers and writers at the edges of the jobs: Parquet tables, CSV extracts and versioned tables."""
