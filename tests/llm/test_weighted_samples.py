@@ -26,12 +26,23 @@ def test_edits_follow_the_next_document(spark):
 
 
 def test_null_and_repeated_keys(spark):
-    rows = spark.createDataFrame([(1, "b b b"), (1, "a a a"), (None, "c d"), (2, None)], "doc_id long, text string")
-    found = {r.doc_id: r for r in compare_with_edits(rows).collect()}
-    assert {k: r.n_chars for k, r in found.items()} == {1: 5, None: 3, 2: 0} and found[None].near_next is None
+    rows = spark.createDataFrame([(1, "b b b"), (1, "a a a a"), (1, "a a a a"), (None, "c d"), (None, "e"), (2, None)], "doc_id long, text string")
+    found = compare_with_edits(rows).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in found) == [(0, 1), (0, 3), (1, 5), (1, 7), (1, 7), (2, 0)]
+    assert all((r.near_next is None) == (r.doc_id is None) for r in found)
     assert compare_with_edits(rows.limit(0)).count() == 0
 
 
+def test_fractional_and_missing_weights(spark):
+    terms = [(p, side, t, w * (1 + (side == "b") * (t % 2))) for p in range(40) for side in "ab" for t, w in enumerate([0.25, 0.5, 1.5, 7.25, 0.01], p * 5)]
+    signed = draw_samples(spark.createDataFrame(terms + [(99, "a", 1, 0.0), (99, "b", None, 2.0)], "pair int, side string, term long, weight double"), "pair", "side")
+    a, b = (signed.where(f"side = '{s}'").selectExpr("pair", f"signature AS {s}") for s in "ab")
+    near = {r.pair: r.near for r in a.join(b, "pair").select("pair", likeness("a", "b").alias("near")).collect()}
+    bags = [{s: {t: w for q, side, t, w in terms if q == p and side == s} for s in "ab"} for p in range(40)]
+    expected = sum(sum(x["a"].values()) / sum(x["b"].values()) for x in bags) / 40
+    assert near.pop(99) == 1 and abs(sum(near.values()) / 40 - expected) < 0.04
+
+
 def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
     rng, errors = random.Random(2), []
     pairs = []

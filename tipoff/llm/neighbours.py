@@ -26,14 +26,14 @@ def next_keys(keys: DataFrame) -> DataFrame:
 
 
 def edit_documents(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, text, edited): the last half of every text is replaced by as much of the start of the next one.
+    """(id, copies, text, edited): the last half of every text is replaced by as much of the start of the next one.
 
     The start of the next text is cut to what its receiver has room for before it moves there.
     """
     half = F.floor(F.char_length("text") / 2).cast("int")
     room = rows.select("id", half.alias("room")).join(links, "id").select(F.col("id").alias("receiver"), "room", F.col("next_id").alias("id"))
     openings = rows.join(room, "id").select(F.col("receiver").alias("id"), F.substring("text", F.lit(1), F.col("room")).alias("opening"))
-    return rows.join(openings, "id", "left").select("id", "text", F.concat(
+    return rows.join(openings, "id", "left").select("id", "copies", "text", F.concat(
         F.substring("text", F.lit(1), F.char_length("text") - half), F.coalesce("opening", F.lit(""))).alias("edited"))
 
 
@@ -45,19 +45,23 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Columns: ``key``, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next.  Null texts count as empty, and texts without
     words have an empty fingerprint.  A null key has no next document: its edit
-    only removes the half, and near_next is null.  Rows that share a key count
-    as one document with the lowest of their texts.
+    only removes the half, and near_next is null.  Rows that share a key follow
+    each other in the order of a hash of their texts.  Rows equal in both count
+    as one document in that order, and each gets its result.
     """
-    # As a struct, the key is never null, so every join can read the same shuffled texts.
-    rows = docs.select(F.struct(F.col(key).alias("key")).alias("id"), F.coalesce(text, F.lit("")).alias("text")).groupBy("id").agg(F.min("text").alias("text"))
-    links = materialize(next_keys(docs.where(F.col(key).isNotNull()).select(F.struct(F.col(key).alias("key")).alias("id"))))
+    # As a struct, the id is never null, so every join can read the same shuffled texts.
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    identity = F.struct("key", F.xxhash64("text").alias("content")).alias("id")
+    rows = texts.select(identity, "text").groupBy("id").agg(F.min("text").alias("text"), F.count("*").cast("int").alias("copies"))
+    links = materialize(next_keys(texts.where(F.col("key").isNotNull()).select(identity)))
     edited = edit_documents(rows, links)
     versions = edited.select("id", F.posexplode(F.array("text", "edited")).alias("version", "body"))
     pick = lambda version: F.first(F.when(F.col("version") == version, F.col("signature")), ignorenulls=True)
     signed = sign_texts(versions, "body", "id", "version").groupBy("id").agg(pick(0).alias("own"), pick(1).alias("changed"))
-    facts = edited.select("id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    facts = edited.select("id", "copies", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     made = materialize(facts.join(signed, "id"))
     after = links.join(made.select(F.col("id").alias("next_id"), F.col("own").alias("next_own")), "next_id").select("id", "next_own")
-    return made.join(after, "id", "left").select(
+    every = made.join(after, "id", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return every.select(
         F.col("id.key").alias(key), "n_chars", "edited_sha256", signature_text("own").alias("fingerprint"), signature_text("changed").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), F.when(F.col("next_own").isNotNull(), likeness("own", "next_own")).alias("near_next"))

@@ -2,30 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROUNDS = 2
-BINS = 24
+# Few samples a round: a pass over the terms with more of them is too much code for the JVM to compile.
+ROUNDS = 8
+BINS = 6
+QUANTILE_BITS = 12
+
+
+@lru_cache
+def gamma_quantiles(bits: int = QUANTILE_BITS) -> tuple[float, ...]:
+    """Values of the Gamma(2, 1) distribution in the middle of 2 ** ``bits`` equal steps of probability."""
+    values, low = [], 0.0
+    for step in range(1 << bits):
+        share, high = (step + 0.5) / (1 << bits), 64.0
+        bottom = low
+        while high - bottom > 1e-12 * high:
+            middle = (bottom + high) / 2
+            bottom, high = (middle, high) if 1 - (1 + middle) * math.exp(-middle) < share else (bottom, middle)
+        values.append(low := high)
+    return tuple(values)
+
+
+def constants(spark: SparkSession, values) -> Column:
+    """Numbers as one array that is worked out once, so that plans name it instead of repeating it."""
+    return spark.range(1).select(F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")).scalar()
 
 
 def draw_samples(terms: DataFrame, *kept: str, rounds: int = ROUNDS, bins: int = BINS) -> DataFrame:
     """``signature`` of every group of ``terms`` (columns ``kept``, term, weight): ``bins`` samples from each round.
 
-    A weight is a whole number and stands for that many copies of its term,
-    numbered from 1.  Every copy draws a number for every sample, which depends
-    on the term, the copy and the sample only, and the lowest one is the sample.
-    Two groups draw the same sample if the lowest copy of both together is one
-    that both hold, so with a probability equal to the generalised Jaccard
-    similarity of their weights: the sum of the minima over the sum of the
-    maxima.  A round draws its samples in one pass over the copies.  A null term
-    keeps its group without a sample.
+    For each sample a term draws r and c from Gamma(2, 1) and b between 0 and 1,
+    which depend on the term and the sample only.  Its weight counts as the step
+    t = floor(ln(weight) / r + b), and the term with the lowest
+    ln c - r (t + 1 - b) is the sample, together with its step.  Two groups draw the
+    same sample with a probability equal to the generalised Jaccard similarity of
+    their weights: the sum of the minima over the sum of the maxima.  Weights may
+    be fractions; a null term, or one without a positive weight, keeps its group
+    without a sample.  The work grows with the number of terms, not with their
+    weights.  One hash gives all three draws: r and c are looked up among
+    quantiles, and b takes the remaining bits.
     """
-    copies = terms.select(*kept, "term", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))).alias("copy"))
-    dealt = copies.select("*", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
-    draws = [F.min(F.when(F.col("term").isNotNull(), F.xxhash64(F.xxhash64("term", "copy", "round"), F.lit(i)))).alias(f"sample_{i}") for i in range(bins)]
-    drawn = dealt.groupBy(*kept, "round").agg(*draws)
-    entries = [F.shiftleft((F.col("round") * bins + i).cast("long"), 32).bitwiseOR(F.col(f"sample_{i}").bitwiseAND(0xFFFFFFFF)) for i in range(bins)]
+    quantiles, rest = gamma_quantiles(), 64 - 2 * QUANTILE_BITS
+    gamma, log_gamma = constants(terms.sparkSession, quantiles), constants(terms.sparkSession, map(math.log, quantiles))
+    mask = (1 << QUANTILE_BITS) - 1
+
+    def lowest(i: int) -> Column:
+        drawn = F.xxhash64("term", "round", F.lit(i))
+        r = F.get(gamma, drawn.bitwiseAND(mask).cast("int"))
+        log_c = F.get(log_gamma, F.shiftrightunsigned(drawn, QUANTILE_BITS).bitwiseAND(mask).cast("int"))
+        b = F.shiftrightunsigned(drawn, 2 * QUANTILE_BITS) * 2.0 ** -rest
+        return F.min(log_c - r * (F.floor(F.col("log_weight") / r + b) + 1 - b))
+
+    weighed = terms.select(*kept, "term", F.when(F.col("term").isNotNull() & (F.col("weight") > 0), F.ln("weight")).alias("log_weight"))
+    dealt = weighed.select("*", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
+    drawn = dealt.groupBy(*kept, "round").agg(*[lowest(i).alias(f"sample_{i}") for i in range(bins)])
+    # The lowest value tells the term and its step apart from all others, so its hash stands for both.
+    entries = [F.when(F.col(f"sample_{i}").isNotNull(), F.shiftleft((F.col("round") * bins + i).cast("long"), 32).bitwiseOR(
+        F.xxhash64(f"sample_{i}").bitwiseAND(0xFFFFFFFF))) for i in range(bins)]
     passes = drawn.select(*kept, F.array_compact(F.array(*entries)).alias("entries"))
     return passes.groupBy(*kept).agg(F.array_sort(F.flatten(F.collect_list("entries"))).alias("signature"))
 
