@@ -1,3 +1,4 @@
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -57,6 +58,25 @@ def test_written_shards_hold_every_row(spark, tmp_path):
         assert len(written.inputFiles()) == len({r.shard for r in listed})
 
 
+def test_directory_equals_one_built_by_splitting(spark, tmp_path):
+    rows = [(i % 3, f"{i} " * (i % 40), i) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Shard int")
+    bits = lambda r: "".join(f"{xxhash.xxh64_intdigest(part.encode(), 42):064b}" for part in (str(r[0]), r[1]))
+
+    def split(members: list, name: str) -> dict:
+        if sum(len(r[1]) for r in members) <= 500 or len(members) == 1:
+            return {r[2]: name for r in members}
+        return {k: v for bit in "01" for k, v in split([r for r in members if bits(r)[len(name)] == bit], name + bit).items()} if members else {}
+
+    expected = split(rows, "")
+    assert max(map(len, expected.values())) > 64
+    sharding.write_shards(docs, str(tmp_path / "shards"), 500)
+    written = sharding.read_shards(spark, str(tmp_path / "shards"), docs.schema)
+    assert {r[2]: r.shard_ for r in written.collect()} == expected and sharding.list_shards(written).count() == 400
+    sharding.write_shards(docs.limit(0), str(tmp_path / "none"), 500)
+    assert sharding.assign_shards(docs.limit(0), 500).count() == 0
+
+
 def test_pipeline_keeps_documents_without_an_id_and_can_resume(spark, tmp_path):
     # Made-up documents: ids are null or repeated, and some texts are near copies or hold the benchmark item.
     words = [f"word{i} other{i * 7 % 31} more{i * 5 % 17}" for i in range(40)]
