@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,6 @@ from tipoff.llm.ngrams import BUCKETS, ROWS, presence, scaled
 from tipoff.llm.texts import map_texts
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -33,7 +31,7 @@ class LanguageModel:
             names += [self.languages[i] for i in values.argmax(axis=1)]
             scores.append(np.clip(values.max(axis=1), 0, 1).astype(np.float64))
         scores = np.concatenate(scores) if scores else np.zeros(0)
-        known = np.array([t is not None and LETTER.search(t) is not None for t in texts], dtype=bool)
+        known = np.array([t is not None and any(map(str.isalpha, t)) for t in texts], dtype=bool)
         return [n if k else UNKNOWN for n, k in zip(names, known)], np.where(known, scores, 0.0)
 
 
