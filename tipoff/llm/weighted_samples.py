@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from functools import lru_cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,23 +11,17 @@ BINS = 6
 QUANTILE_BITS = 12
 
 
-@lru_cache
-def gamma_quantiles(bits: int = QUANTILE_BITS) -> tuple[float, ...]:
-    """Values of the Gamma(2, 1) distribution in the middle of 2 ** ``bits`` equal steps of probability."""
-    values, low = [], 0.0
-    for step in range(1 << bits):
-        share, high = (step + 0.5) / (1 << bits), 64.0
-        bottom = low
-        while high - bottom > 1e-12 * high:
-            middle = (bottom + high) / 2
-            bottom, high = (middle, high) if 1 - (1 + middle) * math.exp(-middle) < share else (bottom, middle)
-        values.append(low := high)
-    return tuple(values)
-
+def gamma_quantiles(spark: SparkSession, change: str = "x") -> Column:
+    """Values x of the Gamma(2, 1) distribution in the middle of 2 ** ``QUANTILE_BITS`` equal steps of probability, as ``change`` makes them.
 
-def constants(spark: SparkSession, values) -> Column:
-    """Numbers as one array that is worked out once, so that plans name it instead of repeating it."""
-    return spark.range(1).select(F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")).scalar()
+    The array is worked out once by Newton's method, from above, for
+    x - ln(1 + x) = -ln(1 - probability).  It comes from a subquery that reads a
+    row, so that plans name it instead of repeating its values.
+    """
+    steps = 1 << QUANTILE_BITS
+    return spark.range(1).selectExpr(f"""
+        transform(transform(sequence(int(id), {steps - 1}), i -> -ln(1 - (i + 0.5D) / {steps})), goal ->
+            aggregate(sequence(1, 40), 2 * goal + 2, (x, k) -> x - (x - ln(1 + x) - goal) * (1 + x) / x, x -> {change}))""").scalar()
 
 
 def draw_samples(terms: DataFrame, *kept: str, rounds: int = ROUNDS, bins: int = BINS) -> DataFrame:
@@ -47,9 +38,8 @@ def draw_samples(terms: DataFrame, *kept: str, rounds: int = ROUNDS, bins: int =
     weights.  One hash gives all three draws: r and c are looked up among
     quantiles, and b takes the remaining bits.
     """
-    quantiles, rest = gamma_quantiles(), 64 - 2 * QUANTILE_BITS
-    gamma, log_gamma = constants(terms.sparkSession, quantiles), constants(terms.sparkSession, map(math.log, quantiles))
-    mask = (1 << QUANTILE_BITS) - 1
+    gamma, log_gamma = gamma_quantiles(terms.sparkSession), gamma_quantiles(terms.sparkSession, "ln(x)")
+    mask, rest = (1 << QUANTILE_BITS) - 1, 64 - 2 * QUANTILE_BITS
 
     def lowest(i: int) -> Column:
         drawn = F.xxhash64("term", "round", F.lit(i))
