@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipoff.functions.util import ratio
@@ -59,3 +59,21 @@ def team_power_ratings(clean: DataFrame) -> DataFrame:
         raise RuntimeError(f"ratings did not settle in {MAX_STEPS} steps")
     return teams.join(_met(pairs, teams, "rating", "_met"), TEAM).select(
         *TEAM, "games", ratio("margin", "games").alias("avg_margin"), "rating", ratio("_met", "games").alias("schedule_strength"))
+
+
+def team_efficiency(clean: DataFrame) -> DataFrame:
+    """Per team-season, points for and against per 100 possessions, their difference, and possessions per 48 minutes.
+
+    Only games with exactly two rows and all needed measures in both count.
+    Every figure is a ratio of sums; five players' minutes add up to ``MIN``.
+    """
+    possessions = F.col("FGA") + 0.44 * F.col("FTA") - F.col("OREB") + F.col("TOV")
+    sides = clean.select(*TEAM, "GAME_ID", "PTS", "MIN", possessions.alias("own"))
+    game = Window.partitionBy("SEASON", "GAME_ID")
+    full = F.count(F.when(F.col("PTS").isNotNull() & F.col("MIN").isNotNull() & F.col("own").isNotNull(), 1)).over(game)
+    rows = sides.select("*", F.count("*").over(game).alias("sides"), full.alias("full"), (F.sum("own").over(game) - F.col("own")).alias("other"),
+                        (F.sum("PTS").over(game) - F.col("PTS")).alias("allowed")).where("sides = 2 and full = 2")
+    sums = rows.groupBy(*TEAM).agg(F.count("*").alias("games"), *[F.sum(c).alias(c) for c in ("PTS", "MIN", "own", "other", "allowed")])
+    rated = sums.select(*TEAM, "games", ratio(100 * F.col("PTS"), "own").alias("offensive_rating"), ratio(100 * F.col("allowed"), "other").alias("defensive_rating"),
+                        ratio(120 * (F.col("own") + F.col("other")), "MIN").alias("pace"))
+    return rated.select(*TEAM, "games", "offensive_rating", "defensive_rating", (F.col("offensive_rating") - F.col("defensive_rating")).alias("net_rating"), "pace")

@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.operators import calibration, correlation, evaluation, profiling, quality, ratings, totals
+from tipoff.operators import calibration, comparison, correlation, evaluation, profiling, quality, ratings, totals
 from tipoff.plans import jobs
 from tipoff.plans.gamelog import clean_log, landed_log, season_catalog
 from tipoff.session import materialize, new_folder
@@ -198,3 +198,13 @@ def calibrate_scores(spark: SparkSession, tables: str, save_to: str | None = Non
 
 def paired_probability_gap(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.paired_probability_gap(read_table(spark, tables, "model_scores"))
+
+
+def team_efficiency(spark: SparkSession, tables: str) -> DataFrame:
+    """Offence, defence and pace of every team-season by possessions."""
+    return ratings.team_efficiency(clean_log(spark, tables))
+
+
+def model_difference_tests(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each two logged models differ by more than chance."""
+    return comparison.model_difference_tests(settled_scores(spark, tables))

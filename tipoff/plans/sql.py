@@ -587,3 +587,20 @@ SELECT column_name, CASE WHEN bool_and(type IN ('bigint', 'double')) THEN 'doubl
   count(*) FILTER (type = 'bigint') AS bigint_extracts, count(*) FILTER (type = 'double') AS double_extracts,
   count(*) FILTER (type = 'date') AS date_extracts, count(*) FILTER (type = 'string') AS string_extracts
 FROM extracts GROUP BY column_name HAVING count(DISTINCT type) > 1"""
+
+
+SQL["team_efficiency"] = f"""WITH {CLEAN_LOG_CTE},
+s AS (SELECT *, FGA + 0.44 * FTA - OREB + TOV AS poss, row_number() OVER () AS line FROM clean_log),
+g AS (SELECT SEASON, GAME_ID FROM s GROUP BY ALL HAVING count(*) = 2 AND count(poss + PTS + MIN) = 2),
+t AS (SELECT a.SEASON, a.TEAM_ID, count(*) AS games, sum(a.PTS) AS pts, sum(b.PTS) AS allowed, sum(a.poss) AS own, sum(b.poss) AS other, sum(a.MIN) AS minutes
+    FROM g JOIN s a USING (SEASON, GAME_ID) JOIN s b ON a.SEASON = b.SEASON AND a.GAME_ID = b.GAME_ID AND a.line <> b.line GROUP BY a.SEASON, a.TEAM_ID)
+SELECT SEASON, TEAM_ID, games, 100 * pts / nullif(own, 0) AS offensive_rating, 100 * allowed / nullif(other, 0) AS defensive_rating,
+    100 * pts / nullif(own, 0) - 100 * allowed / nullif(other, 0) AS net_rating, 240 * (own + other) / 2 / nullif(minutes, 0) AS pace FROM t"""
+
+SQL["model_difference_tests"] = f"""WITH {SETTLED_SCORES_CTE},
+r AS (SELECT model_name, SEASON, GAME_ID, TEAM_ID, (prob_win > 0.5) = (outcome = 'W') AS ok FROM latest_scores WHERE prob_win IS NOT NULL AND outcome IN ('W', 'L')),
+c AS (SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS n, count(*) FILTER (a.ok AND NOT b.ok) AS x, count(*) FILTER (b.ok AND NOT a.ok) AS y
+    FROM r a JOIN r b ON a.SEASON = b.SEASON AND a.GAME_ID = b.GAME_ID AND a.TEAM_ID = b.TEAM_ID AND a.model_name < b.model_name GROUP BY ALL),
+heads AS (SELECT *, x + y AS m, unnest(range(0, least(x, y) + 1)) AS j FROM c),
+p AS (SELECT model_a, model_b, n, x, y, least(1, 2 * sum(exp(lgamma(m + 1) - lgamma(j + 1) - lgamma(m - j + 1) - m * ln(2)))) AS p FROM heads GROUP BY ALL)
+SELECT model_a, model_b, n, x AS only_a_right, y AS only_b_right, (x - y) / n AS accuracy_gap, CASE WHEN x + y = 0 THEN 1.0 WHEN p < 1e-12 THEN 0.0 ELSE p END AS p_value FROM p"""
