@@ -114,7 +114,7 @@ def _clean_rows(spark, cases):
     return spark.createDataFrame(rows, schema)
 
 
-@pytest.mark.parametrize("block_rows", [5, 6, 7, 1 << 16])
+@pytest.mark.parametrize("block_rows", [5, 6, 7, 1 << 16, None])
 def test_window_features_match_the_worked_example(spark, block_rows):
     out = history.own_history(_clean_rows(spark, WINDOW_CASE), block_rows=block_rows)
     got = {r.TEAM_GAME_NUMBER: r for r in out.collect()}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tipoff import schema as S
 from tipoff.operators import cleaning, history, matchups
 from tipoff.plans import gamelog
 from tipoff.testing.compare import diff_rows
@@ -95,3 +96,37 @@ def test_approximate_distinct_counts_are_within_five_percent(spark):
     for r in exact.collect():
         a = approx[(r.SEASON, r.SEASON_TYPE)]
         assert abs(a.approx_games - r.g) <= 0.05 * r.g and abs(a.approx_teams - r.t) <= 0.05 * r.t
+
+
+def _small_tables(spark, folder):
+    """Made-up landed lines: two teams meet 12 times, with copies, a second spelling of an id and lines without a game."""
+    lines = spark.range(24).selectExpr(
+        "'f.csv' AS source_file", "id AS line_no", "timestamp'2024-11-01' AS landed_at", "string(id div 2) AS GAME_ID",
+        "string(1 + id % 2) AS TEAM_ID", "'Team' AS TEAM_NAME", "string(date_add(date'2024-11-01', int(id div 4))) AS GAME_DATE",
+        "if(id % 2 = 0, 'AAA vs. BBB', 'BBB @ AAA') AS MATCHUP", "if(id % 3 = id % 2, 'W', 'L') AS WL", "string(90 + id) AS PTS",
+        "'2024-25' AS SEASON", "'Regular Season' AS SEASON_TYPE")
+    later = lines.withColumns({"line_no": F.col("line_no") + 100, "PTS": F.lit("1")})
+    lines = lines.union(later).union(later.withColumns({"line_no": F.col("line_no") + 100, "TEAM_ID": F.concat("TEAM_ID", F.lit(".0"))}))
+    lines = lines.union(later.withColumns({"line_no": F.col("line_no") + 200, "GAME_ID": F.lit(None).cast("string")}))
+    missing = [c for c in S.RAW_COLUMNS if c not in lines.columns]
+    lines.withColumns({c: F.lit("7") for c in missing}).select(*S.RAW_COLUMNS).write.parquet(f"{folder}/team_game_log.parquet")
+    spark.sql("SELECT '2024-25' AS SEASON, 'Regular Season' AS SEASON_TYPE, true AS requested").write.parquet(f"{folder}/season_catalog.parquet")
+    return str(folder)
+
+
+def test_modelling_table_moves_each_line_three_times(spark, tmp_path):
+    table = gamelog.matchup_table(spark, _small_tables(spark, tmp_path))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 + 1 and "team_game_log.parquet" in plan  # one is the catalogue's
+
+
+def test_large_groups_give_the_same_tables(spark, tmp_path, monkeypatch):
+    tables = _small_tables(spark, tmp_path)
+    reports = [gamelog.clean_log, gamelog.clean_game_logs, gamelog.own_history_features, gamelog.matchup_features]
+    together = [_rows(report(spark, tables)) for report in reports]
+    assert [len(rows) for rows in together] == [24] * 4
+    landed = gamelog.landed_log(spark, tables)
+    assert cleaning.groups_fit_tasks(landed) and not cleaning.groups_fit_tasks(landed, limit=11)
+    monkeypatch.setattr(cleaning, "groups_fit_tasks", lambda lines: False)
+    for report, rows in zip(reports, together):
+        assert not diff_rows(_rows(report(spark, tables)), rows)
