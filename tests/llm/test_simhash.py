@@ -44,3 +44,9 @@ def test_groups_match_comparing_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_no_table_passes_through_the_driver(spark):
+    groups = near_duplicate_groups(documents(spark, ["a b c d", "a b c d e", "f"]))
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

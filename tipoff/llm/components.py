@@ -11,7 +11,7 @@ from tipoff.session import materialize
 def point_to_lowest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Replace the links of each node ``a`` by links to the lowest node around it."""
     lowest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    moved = links.join(lowest, "a")
+    moved = links.join(lowest.hint("merge"), "a")
     if larger_only:
         moved = moved.where(F.col("b") > F.col("a"))
     return moved.select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour on to its larger neighbours, then to its smaller ones.  The number
     of rounds grows with the logarithm of the largest component, each round is
     written to the shared folder, and only a row count and a checksum reach the
-    driver.  Links to null or to the node itself are ignored.
+    driver: joins are merged, since a broadcast table would pass through it in every round.  Links to null or to the node itself are ignored.
     """
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None

@@ -86,7 +86,7 @@ def close_links(nodes: DataFrame) -> DataFrame:
     around = F.array(*[F.col("fingerprint").bitwiseXOR(F.lit(m - (1 << BITS) if m >> 63 else m).cast("long")) for m in ball(BITS, 1)])
     points = nodes.select(F.col("node").alias("a"), F.explode(around).alias("point"))
     shared = points.groupBy("point").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
-    return points.join(shared, "point").select("a", "b")
+    return points.join(shared.hint("merge"), "point").select("a", "b")
 
 
 def wide_links(nodes: DataFrame, max_distance: int, segments: int) -> DataFrame:
@@ -95,7 +95,7 @@ def wide_links(nodes: DataFrame, max_distance: int, segments: int) -> DataFrame:
     table = nodes.select(F.col("fingerprint").alias("other"), F.col("group").alias("other_group"),
                          F.explode(segment_keys("fingerprint", max_distance, segments, False)).alias("key"))
     near = (F.col("group") < F.col("other_group")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_distance)
-    found = probes.join(table, (probes["key"] == table["key"]) & near)
+    found = probes.join(table.hint("merge"), (probes["key"] == table["key"]) & near)
     return found.select(F.col("group").alias("a"), F.col("other_group").alias("b"))
 
 
@@ -114,8 +114,8 @@ def near_duplicate_groups(
     printed = materialize(fingerprint_texts(docs.select(F.col(key).alias("id"), text), shingle_words, text))
     nodes = materialize(printed.groupBy("fingerprint").agg(F.min("id").alias("node")))
     close = connected_components(close_links(nodes)).withColumnRenamed("component", "group")
-    nodes = materialize(nodes.join(close, "node", "left").select("fingerprint", F.coalesce("group", "node").alias("group")))
+    nodes = materialize(nodes.join(close.hint("merge"), "node", "left").select("fingerprint", F.coalesce("group", "node").alias("group")))
     wide = connected_components(wide_links(nodes, max_distance, segments)).withColumnRenamed("node", "group")
-    nodes = nodes.join(wide, "group", "left").select("fingerprint", F.coalesce("component", "group").alias("component_id"))
-    return printed.join(nodes, "fingerprint").select(
+    nodes = nodes.join(wide.hint("merge"), "group", "left").select("fingerprint", F.coalesce("component", "group").alias("component_id"))
+    return printed.join(nodes.hint("merge"), "fingerprint").select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
