@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tipoff import schema as S
 from tipoff.operators import cleaning, history, matchups
 from tipoff.plans import gamelog
+from tipoff.plans.modelling import feature_matrix
 from tipoff.testing.compare import diff_rows
 
 from tests.conftest import data_dir
@@ -117,7 +118,14 @@ def _small_tables(spark, folder):
 def test_modelling_table_moves_each_line_three_times(spark, tmp_path):
     table = gamelog.matchup_table(spark, _small_tables(spark, tmp_path))
     plan = table._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 3 + 1 and "team_game_log.parquet" in plan  # one is the catalogue's
+    assert plan.count("Exchange hashpartitioning") == 3 + 1  # one is the catalogue's
+    assert {f.split("/")[-2] for f in table.inputFiles()} == {"team_game_log.parquet", "season_catalog.parquet"}
+
+
+def test_names_that_only_need_to_be_present_do_not_move(spark, tmp_path):
+    features = feature_matrix(spark, _small_tables(spark, tmp_path))
+    moved = features._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[:3]
+    assert "TEAM_ID" in moved[2] and not any("TEAM_NAME" in part or "MATCHUP" in part for part in moved)
 
 
 def test_large_groups_give_the_same_tables(spark, tmp_path, monkeypatch):
