@@ -32,12 +32,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep one row of each near-duplicate group.
 
     ``docs`` comes from Parquet files, and a row is known by its place there,
-    since ids may be null or repeated.
+    since ids may be null or repeated.  The kept places are merged with the rows:
+    a broadcast table of them would pass through the driver.
     """
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
     rows = docs.select(F.struct("*").alias("document"), "text", place.alias("place"))
     groups = simhash.near_duplicate_groups(rows, key="place")
-    return rows.join(groups.where("place = component_id").select("place"), "place", "left_semi").select("document.*")
+    return rows.join(groups.where("place = component_id").select("place").hint("merge"), "place", "left_semi").select("document.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
