@@ -24,3 +24,10 @@ def test_metrics_follow_rescored_and_late_settled_games(spark, tmp_path):
     pred = evaluation.settled_predictions(scores.unionByName(again))
     expected = evaluation.classification_metrics(pred).join(evaluation.roc_auc(pred), "model_name").select("model_name", "n", "accuracy", "roc_auc")
     assert not diff_rows([tuple(r) for r in monitoring.monitoring_table(spark, state).collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_batches_keep_no_state_for_each_score(spark, tmp_path):
+    landing, state = tmp_path / "landing", tmp_path / "state"
+    spark.read.parquet(f"{data_dir('sf0.001')}/model_scores.parquet").write.parquet(str(landing))
+    monitoring.start_model_monitoring_stream(spark, str(landing), str(state)).awaitTermination()
+    assert (state / "checkpoint" / "commits").exists() and not (state / "checkpoint" / "state").exists()

@@ -1,49 +1,32 @@
 """Monitor each model's accuracy and ROC AUC as scores are logged and settled.
 
-Score files are read with Structured Streaming.  The stream's state holds the
-latest score per (model, season, game, team); a score that replaces another
-takes that one's count back and adds its own.  Each micro-batch writes these
-changes, summed per model, probability and result, to a folder of its own, so
+Score files are read with Structured Streaming.  Each micro-batch writes the
+latest of its scores per (model, season, game, team) to a folder of its own, so
 its work follows the scores that arrived, and a replayed batch changes nothing.
-The metrics are computed from the summed counts when they are read.
+Readers take the latest score over all batches and compute the metrics from it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tipoff.functions.util import ratio
 from tipoff.operators import evaluation
 
-STATE = "scored_us long, score_id long, prob_win double, label int"
-CHANGES = "model_name string, prob_win double, label int, rows long"
+LATEST = "model_name string, SEASON string, GAME_ID string, TEAM_ID long, score struct<scored_us: long, score_id: long, prob_win: double, label: int>"
 UNSETTLED = -1
 
 
-def replace_latest(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest score of one key; give back the old one's count and add the new one's."""
-    old = tuple(state.get) if state.exists else None
-    new = old
-    for scores in arrived:
-        top = scores.sort_values(["scored_us", "score_id"]).iloc[-1]
-        top = (int(top.scored_us), int(top.score_id), float(top.prob_win), int(top.label))
-        new = top if new is None or top[:2] > new[:2] else new
-    if new != old:
-        state.update(new)
-        changes = [(key[0], score[2], score[3], rows) for score, rows in ((old, -1), (new, 1)) if score and score[3] != UNSETTLED]
-        if changes:
-            yield pd.DataFrame(changes, columns=["model_name", "prob_win", "label", "rows"])
+def latest_scores(scores: DataFrame, score) -> DataFrame:
+    """The newest ``score`` of every key; a struct that begins with its time and id."""
+    return scores.groupBy(*evaluation.SCORE_KEY).agg(F.max(score).alias("score"))
 
 
 def start_model_monitoring_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                                   files_per_batch: int | None = None, schema=None) -> StreamingQuery:
-    """Fold every score file now in ``landing_dir`` into the counts and stop; resumable."""
+    """Add every score file now in ``landing_dir`` to the latest scores and stop; resumable."""
     base = state_dir.rstrip("/")
     reader = spark.readStream.schema(schema or spark.read.parquet(landing_dir).schema)
     if files_per_batch:
@@ -53,22 +36,20 @@ def start_model_monitoring_stream(spark: SparkSession, landing_dir: str, state_d
         *evaluation.SCORE_KEY, F.unix_micros(F.col("scored_at").cast("timestamp")).alias("scored_us"), "score_id",
         F.coalesce("prob_win", F.lit(0.0)).alias("prob_win"),
         F.when(settled, (F.col("outcome") == "W").cast("int")).otherwise(UNSETTLED).alias("label"))
-    changes = scores.groupBy(*evaluation.SCORE_KEY).applyInPandasWithState(
-        replace_latest, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("model_name", "prob_win", "label").agg(F.sum("rows").alias("rows")).where("rows != 0")
-        summed.write.mode("overwrite").parquet(f"{base}/changes/batch={batch_id}")
+    def write_latest(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_scores(batch, F.struct("scored_us", "score_id", "prob_win", "label"))
+        latest.write.mode("overwrite").parquet(f"{base}/latest/batch={batch_id}")
 
-    return (changes.writeStream.outputMode("update").foreachBatch(write_changes)
+    return (scores.writeStream.foreachBatch(write_latest)
             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
 
 
 def monitoring_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per model: settled latest scores, accuracy and exact ROC AUC."""
-    changes = spark.read.schema(CHANGES).parquet(f"{state_dir.rstrip('/')}/changes")
-    of_label = [F.sum(F.when(F.col("label") == label, F.col("rows")).otherwise(0)).alias(name) for label, name in ((1, "_pos"), (0, "_neg"))]
-    counts = changes.groupBy("model_name", "prob_win").agg(*of_label).where("_pos + _neg > 0")
+    written = spark.read.schema(LATEST).parquet(f"{state_dir.rstrip('/')}/latest")
+    settled = latest_scores(written, "score").select("model_name", "score.*").where(F.col("label") != UNSETTLED)
+    counts = settled.groupBy("model_name", "prob_win").agg(F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") == 0).alias("_neg"))
     right = F.when(F.col("prob_win") > 0.5, F.col("_pos")).otherwise(F.col("_neg"))
     accuracy = counts.groupBy("model_name").agg(F.sum(F.col("_pos") + F.col("_neg")).alias("n"), F.sum(right).alias("_right"))
     return accuracy.join(evaluation.auc_from_counts(counts), "model_name").select(
