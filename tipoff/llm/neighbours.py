@@ -53,6 +53,8 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     identity = F.struct("key", F.xxhash64("text").alias("content")).alias("id")
     rows = texts.select(identity, "text").groupBy("id").agg(F.min("text").alias("text"), F.count("*").cast("int").alias("copies"))
+    # Every branch below needs the number of copies for this, so all of them read one shuffle of the texts.
+    rows = rows.where("copies > 0")
     links = materialize(next_keys(texts.where(F.col("key").isNotNull()).select(identity)))
     edited = edit_documents(rows, links)
     versions = edited.select("id", F.posexplode(F.array("text", "edited")).alias("version", "body"))
