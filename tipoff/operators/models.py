@@ -54,16 +54,18 @@ def feature_matrix(matchups: DataFrame, features=S.FEATURES, holdout: str = S.HO
 
 
 def scaling_constants(train: DataFrame, features=S.FEATURES) -> DataFrame:
-    """Per feature: training mean, population std, and scale (std, or 1 when std is 0)."""
-    feats = list(features)
-    wide = train.agg(*[a for i in range(len(feats)) for a in (
-        F.avg(F.col("features")[i]).alias(f"m{i}"),
-        F.when(F.min(F.col("features")[i]) == F.max(F.col("features")[i]), 0.0)
-        .otherwise(F.stddev_pop(F.col("features")[i])).alias(f"s{i}"))])
-    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(f).alias("feature"),
-                              F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"))
-                     for i, f in enumerate(feats)])
-    out = wide.select(F.explode(rows).alias("r")).select("r.*")
+    """Per feature: training mean, population std, and scale (std, or 1 when std is 0).
+
+    Entries are grouped by their position: aggregates of their own for every
+    feature would be more columns than Spark generates code for.
+    """
+    x = F.col("x")
+    cells = train.select(F.posexplode("features").alias("i", "x")).groupBy("i").agg(
+        F.avg(x).alias("mean"), F.when(F.min(x) == F.max(x), 0.0).otherwise(F.stddev_pop(x)).alias("std"))
+    # A global aggregate has a row even without training rows, so that every feature is listed.
+    found = cells.agg(F.map_from_entries(F.collect_list(F.struct("i", F.struct("mean", "std")))).alias("found"))
+    names = F.posexplode(F.array(*[F.lit(f) for f in features])).alias("i", "feature")
+    out = found.select("found", names).select((F.col("i") + 1).alias("position"), "feature", *[F.col("found")[F.col("i")][c].alias(c) for c in ("mean", "std")])
     return out.withColumn("scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
 
 
