@@ -5,8 +5,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import ODD_TEXTS, documents
-from tipoff.llm.neighbours import compare_with_edits
+from tipoff.llm.neighbours import compare_with_edits, edit_documents, identified_texts, next_keys
 from tipoff.llm.weighted_samples import draw_samples, likeness, sign_texts
+from tipoff.session import materialize
 
 
 def test_edits_follow_the_next_document(spark):
@@ -33,6 +34,13 @@ def test_null_and_repeated_keys(spark):
     assert compare_with_edits(rows.limit(0)).count() == 0
 
 
+def test_joins_with_stored_links_take_ids_as_they_are(spark):
+    texts = identified_texts(documents(spark, ODD_TEXTS), "doc_id", "text")
+    links = materialize(next_keys(texts.select("id")))
+    edited = edit_documents(texts.withColumn("copies", F.lit(1)), links)
+    assert "cast(id" not in edited._jdf.queryExecution().optimizedPlan().toString().replace("#", " ")
+
+
 def test_fractional_and_missing_weights(spark):
     terms = [(p, side, t, w * (1 + (side == "b") * (t % 2))) for p in range(40) for side in "ab" for t, w in enumerate([0.25, 0.5, 1.5, 7.25, 0.01], p * 5)]
     signed = draw_samples(spark.createDataFrame(terms + [(99, "a", 1, 0.0), (99, "b", None, 2.0)], "pair int, side string, term long, weight double"), "pair", "side")

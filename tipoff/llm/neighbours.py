@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tipoff.llm.weighted_samples import likeness, sign_texts, signature_text
 from tipoff.session import materialize
 
 
+def identified_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(id, text) of every row: the id is its key with a hash of its text, and a null text is empty.
+
+    As a struct, the id is never null, so every join can read the same shuffled
+    texts.  Its fields may be null, as in every table read from files: otherwise a
+    join with such a table converts the id, and shuffles the texts once more.
+    """
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    as_stored = T.StructType([T.StructField("key", texts.schema["key"].dataType), T.StructField("content", T.LongType())])
+    return texts.select(F.struct("key", F.xxhash64("text").alias("content")).cast(as_stored).alias("id"), "text")
+
+
 def next_keys(keys: DataFrame) -> DataFrame:
     """(id, next_id): the following key in ascending order; the first one follows the last.
 
@@ -49,13 +62,11 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     each other in the order of a hash of their texts.  Rows equal in both count
     as one document in that order, and each gets its result.
     """
-    # As a struct, the id is never null, so every join can read the same shuffled texts.
-    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    identity = F.struct("key", F.xxhash64("text").alias("content")).alias("id")
-    rows = texts.select(identity, "text").groupBy("id").agg(F.min("text").alias("text"), F.count("*").cast("int").alias("copies"))
+    texts = identified_texts(docs, key, text)
+    rows = texts.groupBy("id").agg(F.min("text").alias("text"), F.count("*").cast("int").alias("copies"))
     # Every branch below needs the number of copies for this, so all of them read one shuffle of the texts.
     rows = rows.where("copies > 0")
-    links = materialize(next_keys(texts.where(F.col("key").isNotNull()).select(identity)))
+    links = materialize(next_keys(texts.where(F.col("id.key").isNotNull()).select("id")))
     edited = edit_documents(rows, links)
     versions = edited.select("id", F.posexplode(F.array("text", "edited")).alias("version", "body"))
     pick = lambda version: F.first(F.when(F.col("version") == version, F.col("signature")), ignorenulls=True)
