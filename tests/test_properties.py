@@ -136,5 +136,15 @@ def test_large_groups_give_the_same_tables(spark, tmp_path, monkeypatch):
     landed = gamelog.landed_log(spark, tables)
     assert cleaning.groups_fit_tasks(landed) and not cleaning.groups_fit_tasks(landed, limit=11)
     monkeypatch.setattr(cleaning, "groups_fit_tasks", lambda lines: False)
-    for report, rows in zip(reports, together):
-        assert not diff_rows(_rows(report(spark, tables)), rows)
+    for games_fit in (False, True):
+        monkeypatch.setattr(cleaning, "games_fit_tasks", lambda lines: games_fit)
+        for report, rows in zip(reports, together):
+            assert not diff_rows(_rows(report(spark, tables)), rows)
+
+
+def test_large_team_seasons_leave_games_together(spark, tmp_path):
+    tables = _small_tables(spark, tmp_path)
+    lines, catalog = cleaning.keyed_lines(gamelog.landed_log(spark, tables)), gamelog.season_catalog(spark, tables)
+    assert not cleaning.groups_fit_tasks(lines, limit=11) and cleaning.games_fit_tasks(lines, limit=11) and not cleaning.games_fit_tasks(lines, limit=1)
+    plan = cleaning.clean_keyed_lines(lines, catalog, False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 + 1  # one is the catalogue's
